@@ -43,15 +43,31 @@ def quantile_splits(df: DataFrame, key: str, n_buckets: int) -> list[float]:
     return [-math.inf, *inner, math.inf]
 
 
-def bucketize(df: DataFrame, key: str, out: str, rows: int | None = None) -> DataFrame:
-    """Add a bucket number ``out`` that is non-decreasing in ``key``.
+def bucketize(
+    df: DataFrame, key: str, out: str, rows: int | None = None, groups: list[str] | None = None
+) -> DataFrame:
+    """Add a bucket number ``out`` that is non-decreasing in ``key`` (within each group).
 
     The number of buckets grows with the row count (about ``ROWS_PER_BUCKET``
-    rows each, at most ``MAX_BUCKETS``).
+    rows each, at most ``MAX_BUCKETS``). With ``groups``, each group gets its
+    own quantile edges, so groups whose keys live on different scales are all
+    split evenly; the edges table has one row per group.
     """
     if rows is None:
         rows = df.count()
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+    if n_buckets == 1:
+        return df.withColumn(out, F.lit(0))
+    if groups:
+        probs = [k / n_buckets for k in range(1, n_buckets)]
+        accuracy = max(10_000, 20 * n_buckets)
+        edges = df.groupBy(*groups).agg(
+            F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_edges")
+        )
+        with_edges = join_small(df, edges, groups, how="left", max_rows=MAX_BROADCAST_ROWS // n_buckets)
+        v = F.col(key).cast("double")
+        bucket = F.size(F.filter(F.col("_edges"), lambda e: e <= v))
+        return with_edges.withColumn(out, F.when(v.isNull(), F.lit(-1)).otherwise(bucket)).drop("_edges")
     splits = quantile_splits(df, key, n_buckets)
     tmp = f"{out}_key"
     keyed = df.withColumn(tmp, F.col(key).cast("double"))
@@ -62,6 +78,31 @@ def bucketize(df: DataFrame, key: str, out: str, rows: int | None = None) -> Dat
     return bucketed.withColumn(out, F.coalesce(F.col(out).cast("int"), F.lit(-1))).drop(tmp)
 
 
+def kth_smallest(df: DataFrame, key: str, k: int, rows: int | None = None):
+    """The ``k``-th smallest non-null value of a numeric ``key`` (1-based), exactly.
+
+    Bucket counts locate the bucket holding the k-th value; only that bucket
+    (about ``ROWS_PER_BUCKET`` rows) is ranked. Returns None when ``k`` is out
+    of range.
+    """
+    data = df.select(key).where(F.col(key).isNotNull())
+    if rows is None:
+        rows = data.count()
+    if k < 1 or k > rows:
+        return None
+    b = "_kth_bucket"
+    bucketed = bucketize(data, key, b, rows)
+    counts = sorted(bucketed.groupBy(b).count().collect())
+    before = 0
+    for row in counts:
+        if before + row["count"] >= k:
+            inside = bucketed.where(F.col(b) == row[b])
+            ranked = inside.withColumn("_kth_rn", F.row_number().over(Window.partitionBy(b).orderBy(key)))
+            return ranked.where(F.col("_kth_rn") == k - before).first()[key]
+        before += row["count"]
+    return None
+
+
 def running_total(
     df: DataFrame,
     sort_key: str,
@@ -82,7 +123,7 @@ def running_total(
     """
     groups = list(groups or [])
     b = "_rt_bucket"
-    base = bucketize(df.withColumn("_rt_v", value), sort_key, b, rows)
+    base = bucketize(df.withColumn("_rt_v", value), sort_key, b, rows, groups=groups)
     w = Window.partitionBy(*groups, b).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     agg = F.sum if how == "sum" else F.max
