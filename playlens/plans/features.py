@@ -324,7 +324,7 @@ def _dictionary_sql_parts() -> tuple[str, str]:
     return cte, names
 
 
-def _feature_sql() -> str:
+def feature_table_sql() -> str:
     """SQL for the feature table as a ``fm`` CTE (used to check the Spark job)."""
     C, Lst = catalog_jobs, listening_jobs
     dict_cte, _ = _dictionary_sql_parts()
@@ -379,7 +379,7 @@ FROM rep r LEFT JOIN prof p ON r.username = p.username
     )
 
 
-SKIP_FEATURE_MATRIX_SQL = _feature_sql() + "SELECT * FROM fm\n"
+SKIP_FEATURE_MATRIX_SQL = feature_table_sql() + "SELECT * FROM fm\n"
 
 CATEGORY_DICTIONARIES_SQL = (
     listening_jobs.STACKED_SQL
@@ -394,7 +394,7 @@ CATEGORY_DICTIONARIES_SQL = (
 _SCREENED = [c for c in FEATURE_COLUMNS if c not in (*NON_INPUT_COLUMNS, "platform_os")]
 
 FEATURE_AUC_SCREENING_SQL = (
-    _feature_sql()
+    feature_table_sql()
     + ", lsrc AS (SELECT target, "
     + ", ".join(f"{c}::DOUBLE AS {c}" for c in _SCREENED)
     + " FROM fm WHERE NOT is_test)\n"

@@ -228,3 +228,53 @@ SELECT episode_show_name AS show, count(*)::BIGINT AS plays, count(DISTINCT user
        count(DISTINCT episode_name)::BIGINT AS episodes, avg(skipped) AS skip_rate
 FROM r WHERE episode_show_name IS NOT NULL GROUP BY 1
 """
+
+
+def skip_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole exploratory report as one long table: ``section, item, plays, value``.
+
+    Sections: label balance (share per label), the ten most skipped artists,
+    skip rate by UTC hour, by shuffle mode and by hour for the top platforms,
+    the listener skip-rate histogram (listeners per bin) and the Cramér's V
+    matrix of the categorical play variables. All sections run as one plan, so
+    Spark reads and deduplicates the log once and shares it.
+    """
+    from playlens.plans.association import categorical_association_matrix
+    from playlens.plans.distribution import user_skip_rate_histogram
+
+    def section(name: str, df: DataFrame, item, plays, value) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("section"),
+            item.cast("string").alias("item"),
+            plays.cast("long").alias("plays"),
+            value.cast("double").alias("value"),
+        )
+
+    parts = [
+        section("label_distribution", label_distribution(spark, data_dir), F.col("skipped"), F.col("n"), F.col("share")),
+        section(
+            "top_skipped_artists", top_skipped_artists(spark, data_dir),
+            F.concat_ws(". ", F.col("rank").cast("string"), F.col("artist")), F.col("plays"), F.col("skip_rate"),
+        ),
+        section("skip_rate_by_hour", skip_rate_by_hour(spark, data_dir), F.col("hour"), F.col("plays"), F.col("skip_rate")),
+        section(
+            "skip_rate_by_shuffle", skip_rate_by_shuffle(spark, data_dir), F.col("shuffle"), F.col("plays"),
+            F.col("skip_rate"),
+        ),
+        section(
+            "skip_rate_by_hour_platform", skip_rate_by_hour_platform(spark, data_dir),
+            F.concat_ws(" @ ", F.col("platform"), F.col("hour").cast("string")), F.col("plays"), F.col("skip_rate"),
+        ),
+        section(
+            "user_skip_rate_histogram", user_skip_rate_histogram(spark, data_dir),
+            F.format_string("[%.4f, %.4f)", F.col("lower"), F.col("upper")), F.col("n_users"), F.col("bin"),
+        ),
+        section(
+            "categorical_association", categorical_association_matrix(spark, data_dir),
+            F.concat_ws(" x ", F.col("col_a"), F.col("col_b")), F.lit(None), F.col("v"),
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
