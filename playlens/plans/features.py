@@ -409,3 +409,18 @@ SELECT feature, (sum(pos) + sum(neg))::BIGINT AS n,
 FROM c GROUP BY 1
 """
 )
+
+
+def write_feature_table(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
+    """Compute the feature table with one 0/1 column ``platform_os_<value>`` per OS value and store it.
+
+    The table is committed as a snapshot (:mod:`playlens.operators.upsert`):
+    the rows are written completely before the commit is recorded, so a job
+    stopped part-way leaves no partial table and a re-run commits a whole one.
+    """
+    from playlens.operators.boosting import os_indicator_names, with_os_indicators
+    from playlens.operators.upsert import SnapshotTable
+
+    table = skip_feature_matrix(spark, data_dir).checkpoint()
+    wide, _ = with_os_indicators(table, os_indicator_names(table))
+    return SnapshotTable(spark, table_root).commit(wide, "features")

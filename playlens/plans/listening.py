@@ -377,3 +377,19 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*)::BIGINT AS n_plays,
   count(*) FILTER (WHERE reason_end = 'fwdbtn')::BIGINT AS n_fwd
 FROM l GROUP BY 1
 """
+
+
+def skip_rate_by_content_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip rate of labelled plays by what was played: music, episode, audiobook or no item."""
+    r = labelled_log(spark, data_dir).withColumn("skipped", skipped()).withColumn("kind", content_kind())
+    return rate_by(r, ["kind"]).select("kind", "plays", "skip_rate")
+
+
+SKIP_RATE_BY_CONTENT_KIND_SQL = STACKED_SQL + """
+SELECT CASE WHEN spotify_track_uri IS NOT NULL THEN 'music'
+            WHEN spotify_episode_uri IS NOT NULL THEN 'episode'
+            WHEN audiobook_title IS NOT NULL THEN 'audiobook' ELSE 'none' END AS kind,
+       count(*)::BIGINT AS plays,
+       avg(CASE WHEN reason_end IN ('fwdbtn', 'unknown') THEN 1 ELSE 0 END) AS skip_rate
+FROM l WHERE NOT from_test GROUP BY 1
+"""

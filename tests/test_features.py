@@ -61,3 +61,17 @@ def test_bucketed_running_total_many_buckets(spark, monkeypatch):
         rows.sort()
         assert [p for _, p in rows] == list(range(1, len(rows) + 1))
     assert kth_smallest(df, "k", 500) == sorted(r.k for r in df.collect())[499]
+
+
+def test_written_feature_table_has_indicators(spark, small_dir, tmp_path):
+    from playlens.operators.upsert import SnapshotTable
+
+    root = str(tmp_path / "ft")
+    # A stopped earlier attempt: files written but never committed.
+    spark.range(3).write.parquet(f"{root}/snap-000009-stopped")
+    out = X.write_feature_table(spark, small_dir, root)
+    assert SnapshotTable(spark, root).read().count() == out.count()
+    indicators = sorted(c for c in out.columns if c.startswith("platform_os_"))
+    assert indicators and indicators == sorted(indicators)
+    sums = out.select(sum(F.col(c) for c in indicators).alias("s")).distinct().collect()
+    assert [r.s for r in sums] == [1]

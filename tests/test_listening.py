@@ -22,6 +22,7 @@ CASES = [
     (L.user_listening_summary, L.USER_LISTENING_SUMMARY_SQL),
     (L.content_mix_by_user, L.CONTENT_MIX_BY_USER_SQL),
     (L.daily_listening_totals, L.DAILY_LISTENING_TOTALS_SQL),
+    (L.skip_rate_by_content_kind, L.SKIP_RATE_BY_CONTENT_KIND_SQL),
 ]
 
 
