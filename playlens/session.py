@@ -23,6 +23,10 @@ def build_session(master: str | None = None, app_name: str = "playlens", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Streaming deduplication remembers every play id; RocksDB keeps that
+        # state on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
