@@ -65,17 +65,23 @@ def episode_records(episode_docs: DataFrame) -> DataFrame:
     ).withColumnRenamed("name", "_e_name")
 
 
-def enrich(plays: DataFrame, track_docs: DataFrame, episode_docs: DataFrame) -> DataFrame:
-    """Attach catalog attributes by exact title; duration and explicit merge track then episode.
+def enrich(
+    plays: DataFrame,
+    track_docs: DataFrame,
+    episode_docs: DataFrame,
+    merge_order: tuple[str, ...] = ("track", "episode"),
+) -> DataFrame:
+    """Attach catalog attributes by exact title; ``duration_ms`` and ``explicit`` take the first
+    non-null value in ``merge_order`` (track record, then episode record, by default).
 
     Each catalog is reduced to one record per title first, so no play is lost
     or multiplied.
     """
+    prefix = {"track": "_t_", "episode": "_e_"}
     out = attach(plays, track_records(track_docs), "master_metadata_track_name", "_t_name")
     out = attach(out, episode_records(episode_docs), "episode_name", "_e_name")
-    out = out.withColumn("duration_ms", F.coalesce("_t_duration_ms", "_e_duration_ms")).withColumn(
-        "explicit", F.coalesce("_t_explicit", "_e_explicit")
-    )
+    for field in ("duration_ms", "explicit"):
+        out = out.withColumn(field, F.coalesce(*[F.col(f"{prefix[k]}{field}") for k in merge_order]))
     return out.drop("_t_duration_ms", "_e_duration_ms", "_t_explicit", "_e_explicit")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 TRACK_GLOB = "spotify_track*"
 EPISODE_GLOB = "spotify_episode*"
@@ -60,54 +61,38 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
+def flatten(df: DataFrame, sep: str = "_", lists_as_json: bool = True) -> DataFrame:
+    """Nested struct fields become top-level columns ``parent<sep>child`` (recursively, in schema order).
+
+    Lists are not exploded; with ``lists_as_json`` they become JSON array text.
+    """
+    columns: list[Column] = []
+
+    def walk(dtype: StructType, path: list[str]) -> None:
+        for field in dtype.fields:
+            here = [*path, field.name]
+            if isinstance(field.dataType, StructType):
+                walk(field.dataType, here)
+                continue
+            col = F.col(".".join(f"`{p}`" for p in here))
+            if lists_as_json and isinstance(field.dataType, ArrayType):
+                col = list_text(col)
+            columns.append(col.alias(sep.join(here)))
+
+    walk(df.schema, [])
+    return df.select(*columns)
+
+
 def read_track_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat track table: one row per track file."""
+    """Flat track table: one row per track file (fields outside the declared schema are dropped)."""
     raw = read_catalog(spark, folder, TRACK_GLOB, TRACK_SCHEMA)
-    return raw.select(
-        "file_name",
-        "name",
-        "explicit",
-        "is_local",
-        "duration_ms",
-        "disc_number",
-        "track_number",
-        "popularity",
-        list_text(F.col("available_markets")).alias("available_markets"),
-        F.col("album.name").alias("album_name"),
-        F.col("album.album_type").alias("album_album_type"),
-        F.col("album.type").alias("album_type"),
-        F.col("album.total_tracks").alias("album_total_tracks"),
-        F.col("album.release_date").alias("album_release_date"),
-        F.col("album.release_date_precision").alias("album_release_date_precision"),
-        list_text(F.col("album.available_markets")).alias("album_available_markets"),
-    )
+    return flatten(raw.select("file_name", *[c for c in raw.columns if c != "file_name"]))
 
 
 def read_episode_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat episode table: one row per episode file."""
+    """Flat episode table: one row per episode file (fields outside the declared schema are dropped)."""
     raw = read_catalog(spark, folder, EPISODE_GLOB, EPISODE_SCHEMA)
-    return raw.select(
-        "file_name",
-        "name",
-        "type",
-        "language",
-        list_text(F.col("languages")).alias("languages"),
-        "release_date",
-        "release_date_precision",
-        "explicit",
-        "is_externally_hosted",
-        "is_playable",
-        "duration_ms",
-        F.col("show.name").alias("show_name"),
-        F.col("show.publisher").alias("show_publisher"),
-        F.col("show.type").alias("show_type"),
-        F.col("show.total_episodes").alias("show_total_episodes"),
-        F.col("show.media_type").alias("show_media_type"),
-        list_text(F.col("show.languages")).alias("show_languages"),
-        F.col("show.is_externally_hosted").alias("show_is_externally_hosted"),
-        F.col("show.explicit").alias("show_explicit"),
-        list_text(F.col("show.available_markets")).alias("show_available_markets"),
-    )
+    return flatten(raw.select("file_name", *[c for c in raw.columns if c != "file_name"]))
 
 
 def ingest_catalog(spark: SparkSession, folder: str, out_path: str, kind: str) -> DataFrame:

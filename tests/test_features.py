@@ -75,3 +75,32 @@ def test_written_feature_table_has_indicators(spark, small_dir, tmp_path):
     assert indicators and indicators == sorted(indicators)
     sums = out.select(sum(F.col(c) for c in indicators).alias("s")).distinct().collect()
     assert [r.s for r in sums] == [1]
+
+
+def test_one_hot_golden(spark):
+    from playlens.operators.encoding import one_hot, one_hot_vocabulary
+
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "c string")
+    values = one_hot_vocabulary(df, "c")
+    assert values == ["a", "b", None]
+    out, names = one_hot(df, "c", values)
+    assert names == ["c_a", "c_b", "c_nan"]
+    assert [tuple(r) for r in out.select(*names).collect()] == [(0, 1, 0), (1, 0, 0), (0, 0, 1), (0, 1, 0)]
+
+
+def test_dictionary_golden(spark):
+    from playlens.operators.encoding import encode, fit_dictionaries
+
+    df = spark.createDataFrame(
+        [(1, "X"), (2, "Y"), (3, "X"), (4, None), (5, None), (6, "X"), (7, "Z"), (8, "X")], "obs_id long, track string"
+    )
+    d = fit_dictionaries(df, ["track"])
+    coded = encode(df, d, {"code": "track"}).orderBy("obs_id")
+    assert [r.code for r in coded.collect()] == [1, 2, 1, 0, 0, 1, 3, 1]
+
+
+def test_platform_os_golden(spark):
+    from playlens.functions.platform import platform_os
+
+    df = spark.createDataFrame([("Android OS 9",), ("WebPlayer (x)",), ("OS X 12",), ("  ",), (None,)], "p string")
+    assert [r[0] for r in df.select(platform_os(F.col("p"))).collect()] == ["android", "web_player", "os", None, None]
