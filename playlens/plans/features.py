@@ -127,6 +127,29 @@ def described_plays(
     return with_local_time(wide, offsets)
 
 
+def sequence_features(plays: DataFrame) -> DataFrame:
+    """Per obs_id: gap, session position and length, and repeat counts of track and artist.
+
+    Both are computed from the narrow (id, listener, time, titles) projection
+    and joined by obs_id, so neither computation is repeated inside the other's
+    per-bucket summaries.
+    """
+    narrow = plays.select(
+        "obs_id", "username", "ts", "master_metadata_track_name", "master_metadata_album_artist_name"
+    )
+    sessions = sessionize(narrow.select("obs_id", "username", "ts")).select(
+        "obs_id", "ts_diff", "session_pos", "session_len"
+    )
+    repeats = prior_counts(
+        narrow,
+        {
+            "user_track_count": "master_metadata_track_name",
+            "user_artist_count": "master_metadata_album_artist_name",
+        },
+    ).select("obs_id", "user_track_count", "user_artist_count")
+    return sessions.join(repeats, "obs_id")
+
+
 def build_feature_matrix(
     plays: DataFrame,
     track_docs: DataFrame,
@@ -138,17 +161,15 @@ def build_feature_matrix(
 
     ``dictionaries`` defaults to codes fitted on ``plays`` itself.
     """
+    require_play_columns(plays)
+    # The log is read by several branches (sessions, repeats, profiles,
+    # dictionaries, the table itself); writing the one-row-per-play input once
+    # lets each branch scan it instead of deduplicating it again.
+    plays = plays.select(*PLAY_COLUMNS).checkpoint()
     described = described_plays(plays, track_docs, episode_docs, offsets)
     if dictionaries is None:
         dictionaries = fit_dictionaries(described, DICTIONARY_COLUMNS).checkpoint()
-    seq = sessionize(described)
-    seq = prior_counts(
-        seq,
-        {
-            "user_track_count": "master_metadata_track_name",
-            "user_artist_count": "master_metadata_album_artist_name",
-        },
-    )
+    seq = described.join(sequence_features(plays), "obs_id")
     profile = daypart_counts(described.select("username", "time_of_day"))
     with_profile = attach(seq, profile.withColumnRenamed("username", "_p_user"), "username", "_p_user")
     coded = encode(with_profile, dictionaries, ENCODED_FEATURES)

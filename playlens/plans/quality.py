@@ -93,8 +93,8 @@ def play_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_validated(plays: DataFrame, plays_test: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write one row per accepted play to ``clean_path`` and rejected plays with reasons to ``quarantine_path``.
 
-    Repeated rows of an accepted id are written once. Both outputs are written
-    in overwrite mode, so re-running the job replaces them whole.
+    Repeated rows of an accepted id are written once. Both paths must not exist
+    yet; the job never replaces data it did not write.
     """
     verdicts = validate_plays(plays, plays_test)
     stacked = stack_play_logs(plays, plays_test, dedup=False).withColumn(
@@ -102,10 +102,10 @@ def write_validated(plays: DataFrame, plays_test: DataFrame, clean_path: str, qu
     )
     ok = verdicts.where("accepted").select("source", "obs_id")
     clean = stacked.join(ok, ["source", "obs_id"], "left_semi").dropDuplicates(["source", "obs_id"])
-    clean.drop(FROM_TEST).write.mode("overwrite").parquet(clean_path)
+    clean.drop(FROM_TEST).write.mode("errorifexists").parquet(clean_path)
     bad = verdicts.where(~F.col("accepted")).select("source", "obs_id", "reasons")
     rejected = stacked.dropDuplicates(["source", "obs_id"]).join(bad, ["source", "obs_id"])
-    rejected.drop(FROM_TEST).write.mode("overwrite").parquet(quarantine_path)
+    rejected.drop(FROM_TEST).write.mode("errorifexists").parquet(quarantine_path)
 
 
 PLAY_LOG_VALIDATION_SQL = """

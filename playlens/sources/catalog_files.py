@@ -98,5 +98,5 @@ def read_episode_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_catalog(spark: SparkSession, folder: str, out_path: str, kind: str) -> DataFrame:
     """Read the ``kind`` ('track' or 'episode') files of ``folder`` and write the flat Parquet table."""
     reader = read_track_catalog if kind == "track" else read_episode_catalog
-    reader(spark, folder).write.mode("overwrite").parquet(out_path)
+    reader(spark, folder).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -27,7 +27,7 @@ def write_predictions(predictions: DataFrame, path: str, id_col: str = "obs_id",
     out = predictions.select(
         F.col(id_col).cast("long").alias(id_col), plain_probability_text(F.col(value_col)).alias(value_col)
     ).orderBy(id_col)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_predictions(spark: SparkSession, path: str, id_col: str = "obs_id", value_col: str = "pred_proba") -> DataFrame:
