@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from playlens import __version__
+
 UTC = "UTC"
 
 
@@ -41,18 +43,27 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+WORK_DIR_CONF = "spark.playlens.workDir"
+
+
 def shared_work_dir(spark: SparkSession, sub: str) -> str:
-    """A folder under the cluster's checkpoint directory for tables a job must keep.
+    """A folder for tables a job must keep (snapshots, stored models, stream state).
 
-    The checkpoint directory (``spark.checkpoint.dir`` or the one set on the
-    SparkContext) is the shared, fault-tolerant location the cluster names for
-    lineage cuts; jobs that persist intermediate tables, models or stream state
-    keep them below it so that a lost executor never loses them.
+    It lies under ``spark.playlens.workDir`` when that is set, else under the
+    cluster's checkpoint directory (``spark.checkpoint.dir`` or the one set on
+    the SparkContext): the shared, fault-tolerant location the cluster names
+    for lineage cuts, so a lost executor never loses these tables.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = (
+        spark.conf.get(WORK_DIR_CONF, None)
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not base:
         raise RuntimeError(
             "no checkpoint directory is configured; set spark.checkpoint.dir "
             "(or SparkContext.setCheckpointDir) to a shared folder"
         )
-    return f"{base.rstrip('/')}/playlens/{sub}"
+    # The library version is part of the path, so tables kept by another
+    # version of the code are never read back.
+    return f"{base.rstrip('/')}/playlens/{__version__}/{sub}"

@@ -34,3 +34,19 @@ def test_shares_sum_to_one(spark, odd_dir):
     for job in (report.label_distribution, report.reason_end_breakdown):
         total = sum(r["share"] for r in job(spark, odd_dir).collect())
         assert abs(total - 1.0) < 1e-9
+
+
+def test_analysis_report_sections(spark, small_dir):
+    out = report.skip_analysis_report(spark, small_dir)
+    sections = {r.section for r in out.select("section").distinct().collect()}
+    assert sections == {
+        "label_distribution",
+        "top_skipped_artists",
+        "skip_rate_by_hour",
+        "skip_rate_by_shuffle",
+        "skip_rate_by_hour_platform",
+        "user_skip_rate_histogram",
+        "categorical_association",
+    }
+    assert out.where("section = 'categorical_association'").count() == 25
+    assert out.where("section = 'user_skip_rate_histogram'").count() == 20
