@@ -43,3 +43,27 @@ def test_large_catalog_path_matches_broadcast_path(spark, odd_dir, monkeypatch):
     from tests.oracle import assert_same as same
 
     same(got, expected)
+
+
+def test_enrichment_golden(spark):
+    # Made-up catalog records: two records share the title X (the first by file name wins) and one has no title.
+    tracks = spark.createDataFrame(
+        [("a.json", "X", 200000), ("b.json", "X", 999), ("c.json", None, 5)],
+        "file_name string, name string, duration_ms long",
+    ).selectExpr(
+        "file_name", "name", "duration_ms", "CAST(NULL AS boolean) AS explicit", "CAST(NULL AS long) AS popularity",
+        "CAST(NULL AS long) AS disc_number", "CAST(NULL AS long) AS track_number", "CAST(NULL AS boolean) AS is_local",
+        "named_struct('type', 'album', 'total_tracks', CAST(10 AS long)) AS album",
+    )
+    episodes = spark.createDataFrame([("e.json", "E", 1800000)], "file_name string, name string, duration_ms long").selectExpr(
+        "file_name", "name", "duration_ms", "CAST(NULL AS boolean) AS explicit", "'episode' AS type", "'es' AS language",
+        "'day' AS release_date_precision", "true AS is_playable", "named_struct('media_type', 'audio') AS show",
+    )
+    plays = spark.createDataFrame(
+        [(1, "X", None), (2, None, "E"), (3, "Unknown", None)],
+        "obs_id long, master_metadata_track_name string, episode_name string",
+    )
+    both = C.enrich(plays, tracks, episodes).orderBy("obs_id").collect()
+    assert [r.duration_ms for r in both] == [200000, 1800000, None]
+    episode_only = C.enrich(plays, tracks, episodes, merge_order=("episode",)).orderBy("obs_id").collect()
+    assert [r.duration_ms for r in episode_only] == [None, 1800000, None]
