@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playlens.operators.joins import fits_broadcast
 
 # A catalog side with at most this many rows is broadcast to the plays.
-MAX_BROADCAST_CATALOG_ROWS = 2_000_000
+MAX_BROADCAST_CATALOG_ROWS = 1_000_000
 
 
 def keep_first(

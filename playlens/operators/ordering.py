@@ -85,7 +85,7 @@ def kth_smallest(df: DataFrame, key: str, k: int, rows: int | None = None):
     (about ``ROWS_PER_BUCKET`` rows) is ranked. Returns None when ``k`` is out
     of range.
     """
-    data = df.select(key).where(F.col(key).isNotNull())
+    data = df.select(key).where(F.col(key).isNotNull()).checkpoint()
     if rows is None:
         rows = data.count()
     if k < 1 or k > rows:

@@ -63,7 +63,10 @@ def crosstabs(values: DataFrame, variables: list[str] | None = None) -> DataFram
             )
         )
     ).where(F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
-    observed = per_pair.groupBy("col_a", "col_b", "value_a", "value_b").agg(F.count(F.lit(1)).alias("n"))
+    # The observed cells are few and read three times below; they are written once.
+    observed = (
+        per_pair.groupBy("col_a", "col_b", "value_a", "value_b").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    )
     rows = observed.select("col_a", "col_b", "value_a").distinct()
     cols = observed.select("col_a", "col_b", "value_b").distinct()
     cells = rows.join(cols, ["col_a", "col_b"])

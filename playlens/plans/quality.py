@@ -136,6 +136,8 @@ def lateness_seconds(plays: DataFrame, id_col: str = "obs_id", ts_col: str = "ts
     Arrival order is ``id_col``. The running maximum over that global order is
     a bucketed prefix maximum, so no task holds all rows.
     """
+    # The running maximum reads its input several times; write the narrow input once.
+    plays = plays.select(id_col, ts_col).checkpoint()
     rm = running_total(
         plays,
         id_col,
