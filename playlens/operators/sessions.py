@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -80,12 +79,6 @@ def sessionize(
     keyed, user_key = null_safe_key(df, user_col, "_u")
     keyed = keyed.withColumn("_b", time_bucket(F.col(t), bucket_seconds))
     part = [*user_key, "_b"]
-    # A text user is carried only as its key columns and rebuilt at the end, so
-    # for a (id, user, time) input both branches below shuffle the same columns
-    # and Spark runs that shuffle once.
-    rebuild = isinstance(df.schema[user_col].dataType, StringType)
-    if rebuild:
-        keyed = keyed.drop(user_col)
 
     wb = Window.partitionBy(*part).orderBy(t, i)
     is_open = F.col("_open") == 1
@@ -154,8 +147,6 @@ def sessionize(
         F.col("_carried_next")
     )
     gap = F.coalesce(F.col("_gap_us"), F.col("_first_gap_us"), F.lit(0)) / F.lit(1_000_000.0)
-    if rebuild:
-        j = j.withColumn(user_col, F.when(~F.col(user_key[1]), F.col(user_key[0])))
     known = F.col(user_col).isNotNull()
     sessioned = (
         j.withColumn("ts_diff", F.when(known, gap).otherwise(F.lit(0.0)).cast("double"))

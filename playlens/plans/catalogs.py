@@ -169,7 +169,6 @@ def unmatched_play_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     Titles are aggregated before the anti join, so the join sees one row per
     title instead of one per play.
     """
-    plays = play_log(spark, data_dir)
     tracks, episodes = catalogs(spark, data_dir)
     parts = []
     for kind, col, docs in (
@@ -177,7 +176,7 @@ def unmatched_play_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         ("episode", "episode_name", episodes),
     ):
         titles = (
-            plays.where(F.col(col).isNotNull())
+            play_log(spark, data_dir, where=F.col(col).isNotNull())
             .groupBy(F.col(col).alias("title"))
             .agg(F.count(F.lit(1)).alias("n_plays"), F.countDistinct("username").alias("n_users"))
         )

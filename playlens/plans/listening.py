@@ -273,7 +273,7 @@ SKIP_RATE_BY_REPEAT_COUNT_SQL = STACKED_SQL + REPEATS_SQL + LABELLED_RATES_SQL.f
 
 def skip_rate_by_platform_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip rate per operating-system token of the platform string."""
-    r = labelled_log(spark, data_dir).withColumn("skipped", skipped())
+    r = labelled_log(spark, data_dir, F.col("platform").isNotNull()).withColumn("skipped", skipped())
     return rate_by(r, [platform_os(F.col("platform")).alias("platform_os")]).select(
         "platform_os", "plays", "skip_rate"
     )
@@ -334,7 +334,7 @@ def content_kind() -> "F.Column":
 
 def content_mix_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each listener's plays split between music, episodes, audiobooks and no item."""
-    plays = stacked(spark, data_dir).where(F.col("username").isNotNull()).withColumn("_kind", content_kind())
+    plays = play_log(spark, data_dir, where=F.col("username").isNotNull()).withColumn("_kind", content_kind())
     kinds = ["music", "episode", "audiobook", "none"]
     out = plays.groupBy("username").agg(
         *[F.count(F.when(F.col("_kind") == k, 1)).alias(f"n_{k}") for k in kinds],

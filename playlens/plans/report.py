@@ -30,9 +30,14 @@ WITH r AS (
 """
 
 
-def labelled_with_skips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled log with the report's ``skipped`` column."""
-    return labelled_log(spark, data_dir).withColumn("skipped", skipped())
+def labelled_with_skips(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The labelled log with the report's ``skipped`` column.
+
+    With ``key``, rows whose key is null are dropped before deduplication (a
+    grouped report leaves them out anyway), which shrinks the shuffle.
+    """
+    where = None if key is None else F.col(key).isNotNull()
+    return labelled_log(spark, data_dir, where).withColumn("skipped", skipped())
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ FROM r GROUP BY reason_end
 
 def skip_rate_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and skip rate of every artist."""
-    r = labelled_with_skips(spark, data_dir)
+    r = labelled_with_skips(spark, data_dir, "master_metadata_album_artist_name")
     out = rate_by(r, ["master_metadata_album_artist_name"])
     return out.select(F.col("master_metadata_album_artist_name").alias("artist"), "plays", "skip_rate")
 
@@ -105,7 +110,7 @@ FROM r GROUP BY 1
 
 def skip_rate_by_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip rate with shuffle on and off; plays with an unknown shuffle mode are left out."""
-    r = labelled_with_skips(spark, data_dir)
+    r = labelled_with_skips(spark, data_dir, "shuffle")
     return rate_by(r, ["shuffle"]).select("shuffle", "plays", "skip_rate")
 
 
@@ -117,7 +122,7 @@ FROM r WHERE shuffle IS NOT NULL GROUP BY 1
 
 def skip_rate_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and skip rate of every listener."""
-    r = labelled_with_skips(spark, data_dir)
+    r = labelled_with_skips(spark, data_dir, "username")
     return rate_by(r, ["username"]).select("username", "plays", "skip_rate")
 
 
@@ -135,7 +140,7 @@ def platform_counts(r: DataFrame) -> DataFrame:
 
 def top_platforms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent raw platform strings, ties by string."""
-    counts = platform_counts(labelled_log(spark, data_dir))
+    counts = platform_counts(labelled_log(spark, data_dir, F.col("platform").isNotNull()))
     best = top_k(counts, k, [F.col("plays").desc(), F.col("platform").asc()])
     return best.select("rank", "platform", "plays")
 
@@ -153,7 +158,7 @@ def skip_rate_by_hour_platform(spark: SparkSession, data_dir: str, k: int = 5) -
 
     The top platforms are at most ``k`` rows, so the semi join broadcasts them.
     """
-    r = labelled_with_skips(spark, data_dir)
+    r = labelled_with_skips(spark, data_dir, "platform")
     best = top_k(platform_counts(r), k, [F.col("plays").desc(), F.col("platform").asc()]).select("platform")
     kept = join_small(r, best, "platform", how="left_semi", max_rows=k)
     out = rate_by(kept, ["platform", F.hour("ts").alias("hour")])
@@ -174,7 +179,7 @@ FROM r WHERE platform IN (SELECT platform FROM top) GROUP BY 1, 2
 
 def skip_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays, distinct listeners and skip rate per connection country."""
-    r = labelled_with_skips(spark, data_dir)
+    r = labelled_with_skips(spark, data_dir, "conn_country")
     out = rate_by(r, ["conn_country"], extra=[F.countDistinct("username").alias("listeners")])
     return out.select("conn_country", "plays", "listeners", "skip_rate")
 
@@ -190,7 +195,7 @@ def skip_rate_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keying on the URI keeps apart songs that share a title.
     """
-    r = labelled_with_skips(spark, data_dir)
+    r = labelled_with_skips(spark, data_dir, "spotify_track_uri")
     out = rate_by(
         r,
         ["spotify_track_uri"],
@@ -211,7 +216,7 @@ FROM r WHERE spotify_track_uri IS NOT NULL GROUP BY 1
 
 def skip_rate_by_show(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per podcast show: plays, listeners, distinct episodes and skip rate."""
-    r = labelled_with_skips(spark, data_dir)
+    r = labelled_with_skips(spark, data_dir, "episode_show_name")
     out = rate_by(
         r,
         ["episode_show_name"],

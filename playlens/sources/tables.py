@@ -53,23 +53,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    """One row per obs_id.
+def distinct_plays(plays: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per obs_id, optionally only the rows satisfying ``where``.
 
     Export repeats share an obs_id and are identical, so keeping any one row per
-    id is exact. The deduplication is a hash aggregate on obs_id: ids are spread
-    evenly, and Catalyst prunes the columns the caller does not use before the
-    shuffle.
+    id is exact, and a row filter may run before the deduplication: it then
+    reaches the Parquet scan and shrinks the shuffle. The deduplication is a
+    hash aggregate on obs_id: ids are spread evenly, and Catalyst prunes the
+    columns the caller does not use before the shuffle.
     """
+    if where is not None:
+        plays = plays.where(where)
     return plays.dropDuplicates(["obs_id"])
 
 
-def stack_play_logs(plays: DataFrame, plays_test: DataFrame, dedup: bool = True) -> DataFrame:
+def stack_play_logs(
+    plays: DataFrame, plays_test: DataFrame, dedup: bool = True, where: Column | None = None
+) -> DataFrame:
     """Labelled and unlabelled logs stacked by column name, with ``from_test``.
 
     ``reason_end`` is null for every unlabelled row. With ``dedup`` the labelled
     log keeps one row per obs_id (the unlabelled log carries each id once).
+    ``where`` keeps only matching rows of both logs (it must not use reason_end).
     """
+    if where is not None:
+        plays, plays_test = plays.where(where), plays_test.where(where)
     labelled = distinct_plays(plays) if dedup else plays
     labelled = labelled.withColumn(FROM_TEST, F.lit(False))
     unlabelled = plays_test.withColumn(FROM_TEST, F.lit(True))
@@ -78,15 +86,15 @@ def stack_play_logs(plays: DataFrame, plays_test: DataFrame, dedup: bool = True)
     return labelled.unionByName(unlabelled, allowMissingColumns=True)
 
 
-def labelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled play log, one row per obs_id."""
-    return distinct_plays(read_table(spark, data_dir, "plays"))
+def labelled_log(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """The labelled play log, one row per obs_id (only rows matching ``where``, if given)."""
+    return distinct_plays(read_table(spark, data_dir, "plays"), where)
 
 
-def play_log(spark: SparkSession, data_dir: str, dedup: bool = True) -> DataFrame:
+def play_log(spark: SparkSession, data_dir: str, dedup: bool = True, where: Column | None = None) -> DataFrame:
     """Labelled and unlabelled logs stacked (see :func:`stack_play_logs`)."""
     return stack_play_logs(
-        read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "plays_test"), dedup=dedup
+        read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "plays_test"), dedup=dedup, where=where
     )
 
 
