@@ -44,3 +44,9 @@ def test_pushdown_and_pruning(spark, small_dir):
     plan = plan_text(report.skip_rate_by_artist(spark, small_dir))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<obs_id:bigint,master_metadata_album_artist_name:string,reason_end:string>" in scan
+
+
+def test_key_filter_reaches_the_scan(spark, small_dir):
+    plan = plan_text(report.skip_rate_by_show(spark, small_dir))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "IsNotNull(episode_show_name)" in scan
