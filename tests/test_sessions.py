@@ -88,3 +88,56 @@ def test_session_laws(spark, odd_dir):
         F.max("session_pos").alias("mx"), F.min("session_len").alias("a"), F.max("session_len").alias("b")
     ).where((F.col("mx") != F.col("a")) | (F.col("a") != F.col("b")))
     assert bad.count() == 0
+
+
+def _brute_force(rows, gap=1800):
+    """Sessions and repeat counts computed play by play (made-up rows from the test)."""
+    out = {}
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r[1], []).append(r)
+    for user, plays in by_user.items():
+        plays.sort(key=lambda r: (r[2], r[0]))
+        if user is None:
+            for r in plays:
+                out[r[0]] = (0.0, None, None, None, None)
+            continue
+        sid, prev, seen = 0, None, {}
+        ids = []
+        for r in plays:
+            diff = 0.0 if prev is None else (r[2] - prev).total_seconds()
+            if prev is not None and diff > gap:
+                sid += 1
+            ids.append(sid)
+            out[r[0]] = [diff, sid, None, None, seen.get(r[3], 0)]
+            seen[r[3]] = seen.get(r[3], 0) + 1
+            prev = r[2]
+        for s in set(ids):
+            members = [p for p, i in zip(plays, ids) if i == s]
+            for pos, p in enumerate(members, start=1):
+                out[p[0]][2], out[p[0]][3] = pos, len(members)
+        for k in list(out):
+            out[k] = tuple(out[k])
+    return out
+
+
+def test_random_plays_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    for trial in range(6):
+        rows = []
+        for obs in range(rng.randint(1, 60)):
+            user = rng.choice(["a", "b", "c", None])
+            # Offsets on a coarse grid make ties and exact 1800-second gaps common.
+            ts = base + dt.timedelta(seconds=rng.choice(range(0, 4 * 86_400, 900)))
+            track = rng.choice(["X", "Y", None])
+            rows.append((obs, user, ts, track))
+        df = spark.createDataFrame(rows, "obs_id long, username string, ts timestamp, track string")
+        bucket = rng.choice([60, 1800, 7200, 86_400])
+        got = sessionize(df, bucket_seconds=bucket)
+        got = prior_counts(got, {"n": "track"}, bucket_seconds=bucket).collect()
+        want = _brute_force(rows)
+        for r in got:
+            assert (r.ts_diff, r.session_id, r.session_pos, r.session_len, r.n) == want[r.obs_id], (trial, bucket, r)
