@@ -30,16 +30,11 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     """Bucket number of a timestamp; monotone in time, so bucket order follows play order.
 
     The bucket is never null (a missing time falls in bucket 0), so joins on it
-    infer no extra filter and both sides of a self-join share one shuffle.
+    add no inferred null filter to either side.
     """
     return F.coalesce(F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("long"), F.lit(0))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Seconds from ``earlier`` to ``later``, fractions kept (microsecond exact)."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
 def null_safe_key(df: DataFrame, col: str, prefix: str) -> tuple[DataFrame, list[str]]:
     """Two plain columns that group nulls together: the value (or '') and an is-null flag.
 

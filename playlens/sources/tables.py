@@ -96,8 +96,3 @@ def play_log(spark: SparkSession, data_dir: str, dedup: bool = True, where: Colu
     return stack_play_logs(
         read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "plays_test"), dedup=dedup, where=where
     )
-
-
-def non_blank(c: Column) -> Column:
-    """True when a text value holds something other than white space."""
-    return c.isNotNull() & (F.trim(c) != "")

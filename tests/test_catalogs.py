@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from playlens.plans import catalogs as C
 from tests.oracle import assert_same, duck
