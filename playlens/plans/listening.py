@@ -393,3 +393,37 @@ SELECT CASE WHEN spotify_track_uri IS NOT NULL THEN 'music'
        avg(CASE WHEN reason_end IN ('fwdbtn', 'unknown') THEN 1 ELSE 0 END) AS skip_rate
 FROM l WHERE NOT from_test GROUP BY 1
 """
+
+
+def skip_rate_by_session_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip rate of labelled plays by the number of plays in their session (sessions over both logs)."""
+    plays = stacked(spark, data_dir).select("obs_id", "username", "ts", "reason_end", FROM_TEST)
+    s = _labelled_rows(sessionize(plays))
+    return rate_by(s, ["session_len"]).select("session_len", "plays", "skip_rate")
+
+
+SKIP_RATE_BY_SESSION_LENGTH_SQL = STACKED_SQL + SESSIONS_SQL + LABELLED_RATES_SQL.format(
+    key="session_len::BIGINT AS session_len", src="sess", cond="AND session_len IS NOT NULL", group="1"
+)
+
+
+def listener_churn_gaps(spark: SparkSession, data_dir: str, long_gap_days: int = 7) -> DataFrame:
+    """Per listener: plays, the longest gap between consecutive plays and the gaps over ``long_gap_days``.
+
+    Long gaps separate returning listeners from lapsed ones. Gaps come from the
+    session features (time since the listener's previous play, both logs).
+    """
+    plays = stacked(spark, data_dir).select("obs_id", "username", "ts")
+    s = sessionize(plays).where(F.col("username").isNotNull())
+    return s.groupBy("username").agg(
+        F.count(F.lit(1)).alias("n_plays"),
+        F.max("ts_diff").alias("longest_gap_s"),
+        F.count_if(F.col("ts_diff") > long_gap_days * 86_400).alias("n_long_gaps"),
+    )
+
+
+LISTENER_CHURN_GAPS_SQL = STACKED_SQL + SESSIONS_SQL + """
+SELECT username, count(*)::BIGINT AS n_plays, max(ts_diff)::DOUBLE AS longest_gap_s,
+       count(*) FILTER (WHERE ts_diff > 7 * 86400)::BIGINT AS n_long_gaps
+FROM sess WHERE username IS NOT NULL GROUP BY 1
+"""

@@ -23,6 +23,8 @@ CASES = [
     (L.content_mix_by_user, L.CONTENT_MIX_BY_USER_SQL),
     (L.daily_listening_totals, L.DAILY_LISTENING_TOTALS_SQL),
     (L.skip_rate_by_content_kind, L.SKIP_RATE_BY_CONTENT_KIND_SQL),
+    (L.skip_rate_by_session_length, L.SKIP_RATE_BY_SESSION_LENGTH_SQL),
+    (L.listener_churn_gaps, L.LISTENER_CHURN_GAPS_SQL),
 ]
 
 
