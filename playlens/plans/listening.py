@@ -427,3 +427,51 @@ SELECT username, count(*)::BIGINT AS n_plays, max(ts_diff)::DOUBLE AS longest_ga
        count(*) FILTER (WHERE ts_diff > 7 * 86400)::BIGINT AS n_long_gaps
 FROM sess WHERE username IS NOT NULL GROUP BY 1
 """
+
+
+def skip_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listening session: plays and the longest run of consecutive forward skips.
+
+    A run of forward-button endings inside one session is a stronger sign of
+    frustration than the skip rate. Sessions span both logs (unlabelled plays
+    break a run). Runs are gaps-and-islands over the listener's play order:
+    consecutive forward skips share ``earlier plays - earlier forward skips``.
+    Both counts come from the bucketed prior-count operator, so neither a
+    heavy listener nor a very long session lands in one task.
+    """
+    plays = stacked(spark, data_dir).select("obs_id", "username", "ts", "reason_end")
+    flagged = plays.withColumn(
+        "fwd_flag", F.when(F.col("reason_end") == "fwdbtn", "1").otherwise("0")
+    ).withColumn("any_play", F.lit(""))
+    s = prior_counts(sessionize(flagged), {"plays_before": "any_play", "same_flag_before": "fwd_flag"})
+    s = s.where(F.col("username").isNotNull())
+    runs = (
+        s.where(F.col("fwd_flag") == "1")
+        .groupBy("username", "session_id", (F.col("plays_before") - F.col("same_flag_before")).alias("_island"))
+        .agg(F.count(F.lit(1)).alias("_run"))
+        .groupBy("username", "session_id")
+        .agg(F.max("_run").alias("longest_fwd_streak"))
+    )
+    sessions = s.groupBy("username", "session_id").agg(F.count(F.lit(1)).alias("n_plays"))
+    out = sessions.join(runs, ["username", "session_id"], "left")
+    return out.select(
+        "username",
+        "session_id",
+        "n_plays",
+        F.coalesce("longest_fwd_streak", F.lit(0)).cast("long").alias("longest_fwd_streak"),
+    )
+
+
+SKIP_STREAKS_SQL = STACKED_SQL + SESSIONS_SQL + """
+, f AS (
+  SELECT username, session_id, session_pos, CASE WHEN reason_end = 'fwdbtn' THEN 1 ELSE 0 END AS fwd,
+         session_pos - sum(CASE WHEN reason_end = 'fwdbtn' THEN 1 ELSE 0 END)
+           OVER (PARTITION BY username, session_id ORDER BY ts, obs_id ROWS UNBOUNDED PRECEDING) AS island
+  FROM sess WHERE username IS NOT NULL
+)
+, r AS (SELECT username, session_id, island, count(*) AS run FROM f WHERE fwd = 1 GROUP BY 1, 2, 3)
+SELECT s.username, s.session_id::BIGINT AS session_id, s.n_plays, coalesce(max(r.run), 0)::BIGINT AS longest_fwd_streak
+FROM (SELECT username, session_id, count(*)::BIGINT AS n_plays FROM f GROUP BY 1, 2) s
+LEFT JOIN r ON r.username = s.username AND r.session_id = s.session_id
+GROUP BY s.username, s.session_id, s.n_plays
+"""
