@@ -283,3 +283,34 @@ def skip_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def artist_skip_lift(spark: SparkSession, data_dir: str, min_plays: int = 20) -> DataFrame:
+    """Artists with at least ``min_plays`` plays: skip rate, lift over the overall rate and its z-score.
+
+    ``z = (rate - overall) / sqrt(overall * (1 - overall) / plays)``, so small
+    artists need a larger lift to stand out; null when the overall rate is 0 or 1.
+    """
+    r = labelled_with_skips(spark, data_dir)
+    overall = r.agg(F.avg("skipped")).first()[0]
+    rates = rate_by(r.where(F.col("master_metadata_album_artist_name").isNotNull()), ["master_metadata_album_artist_name"])
+    kept = rates.where(F.col("plays") >= min_plays)
+    se = F.sqrt(F.lit(overall * (1 - overall)) / F.col("plays")) if overall is not None else F.lit(None)
+    lift = F.col("skip_rate") - F.lit(overall)
+    return kept.select(
+        F.col("master_metadata_album_artist_name").alias("artist"),
+        "plays",
+        "skip_rate",
+        lift.alias("lift"),
+        F.when(se > 0, lift / se).cast("double").alias("z"),
+    )
+
+
+ARTIST_SKIP_LIFT_SQL = LABELLED_SQL + """
+, o AS (SELECT avg(skipped) AS p FROM r)
+, a AS (SELECT master_metadata_album_artist_name AS artist, count(*)::BIGINT AS plays, avg(skipped) AS skip_rate
+        FROM r WHERE master_metadata_album_artist_name IS NOT NULL GROUP BY 1)
+SELECT artist, plays, skip_rate, skip_rate - o.p AS lift,
+       CASE WHEN o.p * (1 - o.p) > 0 THEN (skip_rate - o.p) / sqrt(o.p * (1 - o.p) / plays) END AS z
+FROM a, o WHERE plays >= 20
+"""
