@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.labels import skipped
@@ -43,6 +43,7 @@ def track_records(track_docs: DataFrame) -> DataFrame:
             "is_local": "is_local",
             "album_type": F.col("album.type"),
             "album_total_tracks": F.col("album.total_tracks"),
+            "album_release_date": F.col("album.release_date"),
         },
     ).withColumnRenamed("name", "_t_name")
 
@@ -349,3 +350,49 @@ def skip_rate_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 SKIP_RATE_BY_POPULARITY_SQL = LABELLED_ENRICHED_RATES_SQL.format(
     key="(floor(popularity / 10) * 10)::BIGINT AS band", cond="popularity IS NOT NULL"
 )
+
+
+def release_day(text: Column) -> Column:
+    """First day of a release date given as YYYY, YYYY-MM or YYYY-MM-DD; null otherwise."""
+    return (
+        F.when(F.length(text) == 4, F.try_to_date(F.concat(text, F.lit("-01-01")), "yyyy-MM-dd"))
+        .when(F.length(text) == 7, F.try_to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd"))
+        .when(F.length(text) == 10, F.try_to_date(text, "yyyy-MM-dd"))
+    )
+
+
+def completed_years(start: Column, end: Column) -> Column:
+    """Whole years from ``start`` to ``end`` (a year counts once its anniversary is reached)."""
+    before_anniversary = (F.month(end) < F.month(start)) | (
+        (F.month(end) == F.month(start)) & (F.dayofmonth(end) < F.dayofmonth(start))
+    )
+    return (F.year(end) - F.year(start) - F.when(before_anniversary, 1).otherwise(0)).cast("long")
+
+
+def skip_rate_by_release_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip rate of labelled music plays by the album's age in whole years at play time (UTC date)."""
+    r = labelled_log(spark, data_dir, F.col("master_metadata_track_name").isNotNull()).withColumn("skipped", skipped())
+    r = r.select("ts", "master_metadata_track_name", "episode_name", "skipped")
+    out = enrich(r, *catalogs(spark, data_dir))
+    age = completed_years(release_day(F.col("album_release_date")), F.to_date("ts")).alias("age_years")
+    return rate_by(out, [age]).select("age_years", "plays", "skip_rate")
+
+
+SKIP_RATE_BY_RELEASE_AGE_SQL = STACKED_SQL + ENRICH_SQL + """
+, g AS (
+  SELECT *, CASE length(td_release) WHEN 4 THEN try_cast(td_release || '-01-01' AS DATE)
+                                   WHEN 7 THEN try_cast(td_release || '-01' AS DATE)
+                                   WHEN 10 THEN try_cast(td_release AS DATE) END AS rel,
+            CAST(timezone('UTC', ts) AS DATE) AS d
+  FROM (SELECT en.*, td2.album.release_date AS td_release FROM en
+        LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY file_name) AS rk
+                                  FROM track_docs WHERE name IS NOT NULL) WHERE rk = 1) td2
+        ON en.master_metadata_track_name = td2.name)
+  WHERE NOT from_test
+)
+SELECT (year(d) - year(rel) - CASE WHEN month(d) < month(rel) OR (month(d) = month(rel) AND day(d) < day(rel))
+                                   THEN 1 ELSE 0 END)::BIGINT AS age_years,
+       count(*)::BIGINT AS plays,
+       avg(CASE WHEN reason_end IN ('fwdbtn', 'unknown') THEN 1 ELSE 0 END) AS skip_rate
+FROM g WHERE rel IS NOT NULL GROUP BY 1
+"""

@@ -17,6 +17,7 @@ CASES = [
     (C.play_null_profile, C.PLAY_NULL_PROFILE_SQL),
     (C.skip_rate_by_explicit, C.SKIP_RATE_BY_EXPLICIT_SQL),
     (C.skip_rate_by_popularity, C.SKIP_RATE_BY_POPULARITY_SQL),
+    (C.skip_rate_by_release_age, C.SKIP_RATE_BY_RELEASE_AGE_SQL),
 ]
 
 
