@@ -54,17 +54,21 @@ def attach(
     """Left-join catalog columns onto plays; a null key matches nothing.
 
     A catalog under ``max_broadcast_rows`` rows (checked with a count) is
-    broadcast, so the plays are not shuffled. A larger one is joined by key:
-    plays whose key is null skip the join (they would all hash to one
-    partition), and adaptive execution splits partitions of very frequent
-    titles.
+    broadcast, so the plays are not shuffled. A larger one is joined by key;
+    plays whose key is null would all hash to one partition, so they carry a
+    hash of their own row as the key instead, together with an is-null flag
+    that no catalog row has: they spread over all partitions and never match.
+    Adaptive execution splits partitions of very frequent titles.
     """
-    cond = plays[play_key] == dim[dim_key]
     if fits_broadcast(dim, max_broadcast_rows):
+        cond = plays[play_key] == dim[dim_key]
         return plays.join(F.broadcast(dim), cond, "left").drop(dim[dim_key])
-    keyed = plays.where(F.col(play_key).isNotNull()).join(dim, cond, "left").drop(dim[dim_key])
-    unkeyed = plays.where(F.col(play_key).isNull())
-    for field in dim.schema.fields:
-        if field.name != dim_key:
-            unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed)
+    missing = F.col(play_key).isNull()
+    salted = plays.withColumn("_ak_null", missing).withColumn(
+        "_ak", F.when(missing, F.xxhash64(*[F.col(c) for c in plays.columns]).cast("string")).otherwise(
+            F.col(play_key).cast("string")
+        )
+    )
+    side = dim.withColumn("_dk_null", F.lit(False)).withColumn("_dk", F.col(dim_key).cast("string"))
+    cond = (salted["_ak_null"] == side["_dk_null"]) & (salted["_ak"] == side["_dk"])
+    return salted.join(side, cond, "left").drop("_ak_null", "_ak", "_dk_null", "_dk", dim_key)

@@ -104,3 +104,15 @@ def test_platform_os_golden(spark):
 
     df = spark.createDataFrame([("Android OS 9",), ("WebPlayer (x)",), ("OS X 12",), ("  ",), (None,)], "p string")
     assert [r[0] for r in df.select(platform_os(F.col("p"))).collect()] == ["android", "web_player", "os", None, None]
+
+
+def test_large_dictionaries_path_matches(spark, odd_dir):
+    """With every dictionary treated as too large to broadcast, the narrow join path gives the same codes."""
+    from playlens.operators.encoding import encode, fit_dictionaries
+
+    described = X.described_plays(*X.inputs(spark, odd_dir))
+    d = fit_dictionaries(described, X.DICTIONARY_COLUMNS).checkpoint()
+    cols = {f"c_{c}": c for c in X.DICTIONARY_COLUMNS}
+    small = encode(described, d, cols).select("obs_id", *cols)
+    large = encode(described, d, cols, max_broadcast_rows=0).select("obs_id", *cols)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
