@@ -53,7 +53,7 @@ def test_enrichment_golden(spark):
     ).selectExpr(
         "file_name", "name", "duration_ms", "CAST(NULL AS boolean) AS explicit", "CAST(NULL AS long) AS popularity",
         "CAST(NULL AS long) AS disc_number", "CAST(NULL AS long) AS track_number", "CAST(NULL AS boolean) AS is_local",
-        "named_struct('type', 'album', 'total_tracks', CAST(10 AS long)) AS album",
+        "named_struct('type', 'album', 'total_tracks', CAST(10 AS long), 'release_date', '2020') AS album",
     )
     episodes = spark.createDataFrame([("e.json", "E", 1800000)], "file_name string, name string, duration_ms long").selectExpr(
         "file_name", "name", "duration_ms", "CAST(NULL AS boolean) AS explicit", "'episode' AS type", "'es' AS language",
