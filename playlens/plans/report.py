@@ -314,3 +314,34 @@ SELECT artist, plays, skip_rate, skip_rate - o.p AS lift,
        CASE WHEN o.p * (1 - o.p) > 0 THEN (skip_rate - o.p) / sqrt(o.p * (1 - o.p) / plays) END AS z
 FROM a, o WHERE plays >= 20
 """
+
+
+def shuffle_effect_by_listener(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener with labelled plays in both shuffle modes: skip rate with and without shuffle.
+
+    Shows whether shuffle raises skipping for most listeners or only for a few
+    heavy ones (the pooled rate by shuffle mode cannot tell these apart).
+    """
+    keep = F.col("username").isNotNull() & F.col("shuffle").isNotNull()
+    r = labelled_log(spark, data_dir, keep).withColumn("skipped", skipped())
+    on = F.col("shuffle")
+    per_user = r.groupBy("username").agg(
+        F.count_if(on).alias("plays_shuffle"),
+        F.count_if(~on).alias("plays_ordered"),
+        F.avg(F.when(on, F.col("skipped"))).alias("rate_shuffle"),
+        F.avg(F.when(~on, F.col("skipped"))).alias("rate_ordered"),
+    )
+    both = per_user.where((F.col("plays_shuffle") > 0) & (F.col("plays_ordered") > 0))
+    return both.withColumn("difference", F.col("rate_shuffle") - F.col("rate_ordered"))
+
+
+SHUFFLE_EFFECT_BY_LISTENER_SQL = LABELLED_SQL + """
+SELECT * FROM (
+  SELECT username, count(*) FILTER (WHERE shuffle)::BIGINT AS plays_shuffle,
+         count(*) FILTER (WHERE NOT shuffle)::BIGINT AS plays_ordered,
+         avg(skipped) FILTER (WHERE shuffle) AS rate_shuffle,
+         avg(skipped) FILTER (WHERE NOT shuffle) AS rate_ordered,
+         avg(skipped) FILTER (WHERE shuffle) - avg(skipped) FILTER (WHERE NOT shuffle) AS difference
+  FROM r WHERE username IS NOT NULL AND shuffle IS NOT NULL GROUP BY 1
+) WHERE plays_shuffle > 0 AND plays_ordered > 0
+"""

@@ -21,6 +21,7 @@ CASES = [
     (report.skip_rate_by_track, report.SKIP_RATE_BY_TRACK_SQL),
     (report.skip_rate_by_show, report.SKIP_RATE_BY_SHOW_SQL),
     (report.artist_skip_lift, report.ARTIST_SKIP_LIFT_SQL),
+    (report.shuffle_effect_by_listener, report.SHUFFLE_EFFECT_BY_LISTENER_SQL),
 ]
 
 
