@@ -475,3 +475,34 @@ FROM (SELECT username, session_id, count(*)::BIGINT AS n_plays FROM f GROUP BY 1
 LEFT JOIN r ON r.username = s.username AND r.session_id = s.session_id
 GROUP BY s.username, s.session_id, s.n_plays
 """
+
+
+def listener_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners grouped by the UTC month of their first play, and how many are active in each later month.
+
+    Both logs count as activity. Activity is first reduced to one row per
+    (listener, month), so the work after that scales with listeners, not plays.
+    """
+    plays = stacked(spark, data_dir).where(F.col("username").isNotNull())
+    active = plays.select("username", F.trunc(F.to_date("ts"), "month").alias("month")).distinct()
+    first = active.groupBy("username").agg(F.min("month").alias("cohort_month"))
+    joined = active.join(first, "username")
+    offset = F.months_between("month", "cohort_month").cast("int").alias("month_offset")
+    counts = joined.groupBy("cohort_month", offset).agg(F.count(F.lit(1)).alias("active"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    out = counts.join(sizes, "cohort_month")
+    return out.select(
+        "cohort_month", "month_offset", "active", "cohort_size", (F.col("active") / F.col("cohort_size")).alias("share")
+    )
+
+
+LISTENER_COHORT_RETENTION_SQL = STACKED_SQL + """
+, a AS (SELECT DISTINCT username, date_trunc('month', CAST(timezone('UTC', ts) AS DATE))::DATE AS month
+        FROM l WHERE username IS NOT NULL)
+, f AS (SELECT username, min(month) AS cohort_month FROM a GROUP BY 1)
+, s AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM f GROUP BY 1)
+SELECT f.cohort_month, datediff('month', f.cohort_month, a.month)::INT AS month_offset, count(*)::BIGINT AS active,
+       s.cohort_size, count(*) / s.cohort_size AS share
+FROM a JOIN f ON a.username = f.username JOIN s ON s.cohort_month = f.cohort_month
+GROUP BY f.cohort_month, month_offset, s.cohort_size
+"""

@@ -26,6 +26,7 @@ CASES = [
     (L.skip_rate_by_session_length, L.SKIP_RATE_BY_SESSION_LENGTH_SQL),
     (L.listener_churn_gaps, L.LISTENER_CHURN_GAPS_SQL),
     (L.skip_streaks, L.SKIP_STREAKS_SQL),
+    (L.listener_cohort_retention, L.LISTENER_COHORT_RETENTION_SQL),
 ]
 
 
