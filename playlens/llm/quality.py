@@ -12,13 +12,12 @@ both kinds there is nothing to learn, and every document that passes the rules i
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.llm.texts import WHITE_SPACE, WordHashes, covered, labelled_texts, map_texts, window_hashes
+from playlens.llm.texts import WHITE_SPACE, WordHasher, covered, labelled_texts, map_texts, window_hashes
 from playlens.operators.trees import BoostedTrees, BoostSettings, fit_boosted_trees
 
 MIN_WORDS = 20
@@ -45,9 +44,8 @@ def count_of(text: bytes, characters: bytes) -> int:
     return len(text) - len(text.translate(None, characters))
 
 
-def text_statistics(text: bytes, hashes: WordHashes) -> tuple[list[int], list[float]]:
-    """The five counts of COUNTS, and the values of FEATURES."""
-    words = text.split()
+def text_statistics(text: bytes, words: np.ndarray) -> tuple[list[int], list[float]]:
+    """The five counts of COUNTS, and the values of FEATURES, of a text and its hashed words."""
     n = len(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
     chars = len(text.translate(None, WHITE_SPACE + CONTINUATION))
@@ -56,27 +54,35 @@ def text_statistics(text: bytes, hashes: WordHashes) -> tuple[list[int], list[fl
     repeats = 0
     if n > REPEAT_WINDOW:
         _, group, times = np.unique(
-            window_hashes(hashes.of(words), REPEAT_WINDOW), return_inverse=True, return_counts=True
+            window_hashes(words, REPEAT_WINDOW), return_inverse=True, return_counts=True
         )
         if len(times) < len(group):
             repeats = int(covered(np.flatnonzero(times[group] > 1), REPEAT_WINDOW, n).sum())
     counts = [n, chars, symbols, repeated_lines, repeats]
-    common = Counter(words).most_common(1)[0][1] if words else 0
+    times = np.unique(words, return_counts=True)[1]
     size, total = max(chars, 1), max(n, 1)
     features = [
         n, chars / total, symbols / size, repeated_lines / max(len(lines), 1), repeats / total,
         count_of(text, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ") / size, count_of(text, b"0123456789") / size,
-        count_of(text, b".,;:!?'\"()-") / size, len(set(words)) / total, common / total, n / max(len(lines), 1),
+        count_of(text, b".,;:!?'\"()-") / size, len(times) / total, times.max(initial=0) / total, n / max(len(lines), 1),
     ]
     return counts, features
 
 
+def batch_statistics(texts: list[bytes], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray]:
+    """Counts and features of many texts, a row for each."""
+    hashes, sizes = hasher(texts)
+    ends = np.cumsum(sizes)
+    found = [text_statistics(text, hashes[end - n : end]) for text, end, n in zip(texts, ends, sizes)]
+    return np.array([counts for counts, _ in found], dtype=np.int64), np.array([features for _, features in found])
+
+
 def fit_quality_model(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> BoostedTrees | None:
     """Trees that tell good from bad documents; ``labels`` has doc_id and label (1: good)."""
 
     def start() -> Callable:
-        hashes = WordHashes()
-        return lambda texts: [[text_statistics(text, hashes)[1] for text in texts]]
+        hasher = WordHasher()
+        return lambda texts: [list(batch_statistics(texts, hasher)[1])]
 
     features = map_texts(labelled_texts(documents, labels, limit), "features array<double>", start)
     rows = features.join(labels.dropDuplicates(["doc_id"]), "doc_id").orderBy("doc_id").toPandas()
@@ -91,14 +97,13 @@ def judge_quality(documents: DataFrame, model: BoostedTrees | None) -> DataFrame
     """One row per document: its counts, the fixed rules' result, the score and the verdict."""
 
     def start() -> Callable:
-        hashes = WordHashes()
+        hasher = WordHasher()
 
         def judge(texts: list[bytes]) -> list:
-            found = [text_statistics(text, hashes) for text in texts]
-            counts = np.array([c for c, _ in found], dtype=np.int64)
+            counts, features = batch_statistics(texts, hasher)
             n, repeats = counts[:, 0], counts[:, 4]
             failed = (n < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n)
-            score = model.probabilities(np.array([f for _, f in found])) if model else np.ones(len(texts))
+            score = model.probabilities(features) if model else np.ones(len(texts))
             return [*counts.T, failed, score, ~failed & (score >= KEEP_AT)]
 
         return judge

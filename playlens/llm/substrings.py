@@ -20,12 +20,14 @@ id. Extra columns are not read. Documents shorter than the window keep all words
 
 from __future__ import annotations
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlens.llm.texts import WordHashes, covered, window_hashes
+from playlens.llm.texts import WordHasher, covered, window_hashes
 
 #: Words of a window.
 LENGTH = 35
@@ -37,13 +39,11 @@ KEPT = "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
 
 
 class Block:
-    """The words of a block's documents, end to end, and their windows."""
+    """The hashed words of a block's documents, end to end, and their windows."""
 
     def __init__(self, table: pa.Table):
-        self.words = [(text or b"").split() for text in table["text"].cast(pa.binary()).to_pylist()]
-        self.sizes = np.array([len(words) for words in self.words], dtype=np.int64)
-        hashes = WordHashes()
-        self.hashes = np.concatenate([np.empty(0, dtype=np.uint64), *map(hashes.of, self.words)])
+        self.texts = [text or b"" for text in table["text"].cast(pa.binary()).to_pylist()]
+        self.hashes, self.sizes = WordHasher()(self.texts)
         #: Words from each word to the end of its document, itself included.
         self.room = np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(len(self.hashes))
 
@@ -111,17 +111,17 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, block_b
         block = Block(table)
         starts, hashes = block.windows(length)
         removed = covered(starts[is_among(hashes, found)], length, len(block.hashes))
-        texts, n_removed, begin = [], [], 0
-        for words in block.words:
-            out = removed[begin : begin + len(words)]
-            begin += len(words)
-            n_removed.append(int(out.sum()))
-            texts.append(b" ".join([w for w, gone in zip(words, out.tolist()) if not gone] if n_removed[-1] else words))
+        ends = np.cumsum(block.sizes)
+        n_removed = np.diff(np.concatenate(([0], np.cumsum(removed)))[np.concatenate(([0], ends))])
+        texts = []
+        for text, end, size, gone in zip(block.texts, ends, block.sizes, n_removed):
+            words = text.split()
+            texts.append(b" ".join(compress(words, ~removed[end - size : end]) if gone else words))
         return pa.table(
             {
                 "doc_id": table["doc_id"],
                 "n_words": pa.array(block.sizes),
-                "n_removed": pa.array(n_removed, pa.int64()),
+                "n_removed": pa.array(n_removed),
                 "kept_text": pa.array(texts, pa.binary()).cast(pa.string()),
             }
         )

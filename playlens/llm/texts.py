@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +15,6 @@ WHITE_SPACE = b" \t\n\v\f\r"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, remembered while there are at most ``limit`` words."""
-
-    def __init__(self, limit: int = 500_000):
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (a bijection)."""
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -39,6 +22,53 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+#: A random number for each byte value, and which byte values are white space.
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
+IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
+#: Bytes of text that are hashed at once.
+CHUNK = 1 << 20
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
+class WordHasher:
+    """64-bit hashes of the words of texts, without making the words."""
+
+    def __init__(self) -> None:
+        self._size = 0
+
+    def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words, text after text, and each text's number of words."""
+        hashes, sizes, begin = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)], 0
+        while begin < len(texts):
+            end, size = begin, 0
+            while end < len(texts) and (size < CHUNK or end == begin):
+                size += len(texts[end]) + 1
+                end += 1
+            for part, found in zip((hashes, sizes), self._chunk(texts[begin:end])):
+                part.append(found)
+            begin = end
+        return np.concatenate(hashes), np.concatenate(sizes)
+
+    def _chunk(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A word's hash is the polynomial of its bytes' codes: a difference of running sums, shifted to its start."""
+        codes = np.frombuffer(b"\n".join([b"", *texts, b""]), dtype=np.uint8)
+        if len(codes) > self._size:
+            self._size = len(codes)
+            self._up = powers(BASE, self._size)
+            self._down = powers(np.uint64(pow(int(BASE), -1, 1 << 64)), self._size)
+        edges = np.flatnonzero(np.diff(IS_SPACE[codes])) + 1
+        start, end = edges[::2], edges[1::2]
+        running = np.cumsum(BYTE_CODES[codes] * self._up[: len(codes)])
+        hashes = mix((running[end - 1] - running[start - 1]) * self._down[start])
+        borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        return hashes, np.diff(np.searchsorted(start, borders))
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` consecutive words, built by doubling the run."""
     if len(hashes) < length:
