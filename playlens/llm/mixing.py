@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlens.llm.texts import stored
 from playlens.operators.joins import join_small
 
 #: How often a document may be repeated at most.
@@ -115,15 +116,15 @@ def mix_sources(
         return F.pmod(F.xxhash64("row.doc_id", epoch, F.lit(seed)), F.lit(ORDERS))
 
     words = F.coalesce(F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sizes = rows.select("leaf", *names, F.struct("row.doc_id").alias("row"), words.alias("tokens")).checkpoint()
+    sizes = rows.select("leaf", *names, F.struct("row.doc_id").alias("row"), words.alias("tokens"))
+    sizes = stored(sizes)
     leaves = sizes.groupBy("leaf", *names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
     total = sizes.agg(F.sum("tokens")).first()[0] or 0
-    plan = (
+    plan = stored(
         share_budgets(leaves, names, budget_share * total, weights, max_epochs)
         .withColumn("epochs", F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + 1e-9).cast("int"))
         .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("tokens"))
         .select("leaf", "rows", "epochs", "rest")
-        .checkpoint()
     )
     bucket = F.floor(F.col("order") / ORDERS * F.ceil(F.col("rows") / BUCKET_ROWS))
     ordered = (
@@ -145,7 +146,7 @@ def mix_sources(
         .where("passed > rest")
         .groupBy("leaf").agg(F.min("order").alias("cut"))
     )
-    plan = plan.join(cuts, "leaf", "left").select("leaf", "epochs", "rest", "cut").checkpoint()
+    plan = stored(plan.join(cuts, "leaf", "left").select("leaf", "epochs", "rest", "cut"))
     partial = (F.col("rest") > 0) & (order(F.col("epochs")) < F.coalesce("cut", F.lit(ORDERS)))
     return (
         join_small(rows, plan, "leaf", "inner")

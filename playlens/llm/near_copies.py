@@ -1,16 +1,17 @@
 """Groups of near copies: documents whose word n-gram sets overlap by a given Jaccard similarity.
 
 Candidates come from PartEnum signatures. Two sets that are similar enough differ in few
-elements, at most k for their sizes. If the element domain is cut into more than k
-partitions, such sets agree on a whole partition, so each set's signatures are the hashes
-of its elements partition by partition. k depends on size, so sets are banded by size and a
-set near its band's end signs for the next band too. Every similar pair thus shares a
-signature; an exact count of common elements decides.
+elements, at most k for their sizes. If the element domain is cut into more than k / 2
+partitions, such sets differ in one element at most of some partition, and so agree on two
+thirds of it. Each set's signatures are therefore the hashes of two thirds of each
+partition, in all three ways. k depends on size, so sets are banded by size and a set near
+its band's end signs for the next band too. Every similar pair thus shares a signature; an
+exact count of common elements decides.
 
 Groups need one link per document, not all pairs. Equal sets become one node first. Then,
 round by round, each node is compared with one node of another group that shares a
-signature, and linked groups merge. Nodes whose signatures still meet another group after
-some rounds are compared with all of its nodes there, so no link is lost.
+signature, and linked groups merge. Nodes that still share a signature with
+another group after some rounds are compared with all of its nodes there, so no link is lost.
 
 A set holds the distinct runs of ``n`` words of a text, ASCII letters in lower case; a
 shorter text is one run. Null and empty texts have an empty set and no links. Rows with one
@@ -28,14 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from playlens.llm.texts import WordHasher, map_texts, mix, window_hashes
+from playlens.llm.texts import BASE, WordHasher, map_texts, mix, stored, window_hashes
 
 N_WORDS = 4
 SIMILARITY_PERCENT = 85
 #: Largest set of a band by its smallest one.
 BAND_WIDTH = 1.3
 #: Rounds that compare a node with one other before all that are left are compared.
-ROUNDS = 5
+ROUNDS = 3
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, n: int) -> Iterator[np.ndarray]:
@@ -60,40 +61,47 @@ def band(size: int) -> int:
 
 
 def band_partitions(number: int, percent: int) -> tuple[int, int]:
-    """How many partitions a band's sets are cut into, and how many of them similar sets may differ in.
+    """How many partitions a band's sets are cut into, and how many of them are spare.
 
-    A few partitions more than needed: agreeing on an empty one says nothing, and with
-    them a similar pair agrees on one that is not empty, unless a set has many empty ones.
+    Without spare ones, similar sets differ in at most one element of some partition; with
+    them, of one more for each. 0 partitions: only equal sets are similar.
     """
     largest = math.ceil(BAND_WIDTH ** (number + 1))
     differ = largest_difference(largest, largest, percent)
-    spare = 0
-    while differ:
-        partitions = differ + 1 + spare
-        empty = partitions * math.exp(-(largest / BAND_WIDTH) / partitions)
-        if empty ** (spare + 1) / math.factorial(spare + 1) < 1e-6 or spare >= 12:
+    if not differ:
+        return 0, 0
+    needed, spare = differ // 2 + 1, 0
+    while spare < 8:
+        # Partitions of which two thirds hold nothing, by chance.
+        bare = 3 * (needed + spare) * math.exp(-2 / 3 * largest / BAND_WIDTH / (needed + spare))
+        if bare ** (spare + 1) / math.factorial(spare + 1) < 1e-6:
             break
         spare += 1
-    return differ + 1 + spare, differ
+    return needed + spare, spare
 
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures of one set."""
-    size = len(elements)
-    own = band(size)
-    largest_partner = size * 100 // percent
-    found = []
-    for number in range(own, band(largest_partner) + 1):
-        partitions, differ = band_partitions(number, percent)
-        place = (elements >> np.uint64(20)) % np.uint64(partitions)
-        order = np.argsort(place, kind="stable")
-        filled, first = np.unique(place[order], return_index=True)
-        total = np.add.reduceat(mix(elements[order]), first)
-        if partitions - len(filled) >= partitions - differ:
-            empty = np.setdiff1d(np.arange(partitions, dtype=np.uint64), filled)
-            filled = np.concatenate([filled, empty])
-            total = np.concatenate([total, np.zeros(len(empty), dtype=np.uint64)])
-        found.append(mix(total + mix(filled + np.uint64(number << 32 | 1))))
+    """PartEnum signatures of one set: two thirds of each partition, in all three ways.
+
+    A signature of no elements tells nothing and would be shared by many sets. It is
+    needed only where more partitions are that bare than there are spare ones.
+    """
+    found = [np.empty(0, dtype=np.uint64)]
+    for number in range(band(len(elements)), band(len(elements) * 100 // percent) + 1):
+        partitions, spare = band_partitions(number, percent)
+        if not partitions:
+            continue
+        cell = ((elements >> np.uint64(20)) % np.uint64(3 * partitions)).astype(np.int64)
+        order = np.argsort(cell, kind="stable")
+        filled, first = np.unique(cell[order], return_index=True)
+        thirds = np.zeros(3 * partitions, dtype=np.uint64)
+        thirds[filled] = mix(np.add.reduceat(mix(elements[order]), first))
+        thirds = thirds.reshape(partitions, 3)
+        pairs = thirds + BASE * np.roll(thirds, 1, axis=1)
+        bare = (thirds == 0) & (np.roll(thirds, 1, axis=1) == 0)
+        names = np.arange(3 * partitions, dtype=np.uint64).reshape(partitions, 3) + np.uint64(number << 32 | 1)
+        signed = mix(pairs + mix(names))
+        found.append(signed[~bare] if bare.any(axis=1).sum() <= spare else signed.ravel())
     return np.concatenate(found)
 
 
@@ -136,7 +144,7 @@ def shared_signatures(documents: DataFrame, n: int, percent: int) -> DataFrame:
     return shared.where("low < high").select("signature", "node").distinct()
 
 
-def stored_sets(documents: DataFrame, described: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
+def node_sets(documents: DataFrame, described: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
     """``elements`` of the given nodes, from one document each."""
 
     def start() -> Callable:
@@ -173,14 +181,15 @@ def components(links: DataFrame) -> DataFrame:
     Each step takes the smallest label among the neighbours, then the label of that label,
     so long chains shorten quickly.
     """
-    edges = links.union(links.select("other", "node")).distinct().checkpoint()
-    labels = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("component")).checkpoint()
+    edges = links.union(links.select("other", "node")).distinct()
+    edges = stored(edges)
+    labels = stored(edges.groupBy("node").agg(F.least("node", F.min("other")).alias("component")))
     while True:
         near = edges.join(labels.withColumnRenamed("node", "other"), "other")
         near = near.groupBy("node").agg(F.min("component").alias("near"))
         lower = labels.join(near, "node").select("node", F.least("component", "near").alias("near"), "component")
         of_label = labels.select(F.col("node").alias("near"), F.col("component").alias("next"))
-        moved = lower.join(of_label, "near").select("node", "component", F.least("near", "next").alias("next")).checkpoint()
+        moved = stored(lower.join(of_label, "near").select("node", "component", F.least("near", "next").alias("next")))
         labels = moved.select("node", F.col("next").alias("component"))
         if moved.where("next < component").isEmpty():
             return labels
@@ -190,16 +199,16 @@ def near_copy_groups(
     documents: DataFrame, n: int = N_WORDS, percent: int = SIMILARITY_PERCENT, rounds: int = ROUNDS
 ) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every document: the smallest id that links reach."""
-    described = describe_sets(documents, n).checkpoint()
-    shared = shared_signatures(documents, n, percent).checkpoint()
-    sets = stored_sets(documents, described, shared.select("node").distinct(), n).checkpoint()
+    described = stored(describe_sets(documents, n))
+    shared = stored(shared_signatures(documents, n, percent))
+    sets = stored(node_sets(documents, described, shared.select("node").distinct(), n))
     links, groups = None, None
     for step in range(rounds + 1):
         rows = shared.withColumn("component", F.col("node"))
         if groups is not None:
             rows = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
             mixed = rows.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-            rows = rows.join(mixed.where("a < b").select("signature"), "signature").checkpoint()
+            rows = stored(rows.join(mixed.where("a < b").select("signature"), "signature"))
             if rows.isEmpty():
                 break
         if step < rounds:
@@ -210,9 +219,9 @@ def near_copy_groups(
         else:
             others = rows.select("signature", F.col("node").alias("other"), F.col("component").alias("theirs"))
             pairs = rows.join(others, "signature").where("component < theirs").select("node", "other").distinct()
-        found = similar_pairs(pairs, sets, percent).checkpoint()
+        found = stored(similar_pairs(pairs, sets, percent))
         if not found.isEmpty():
-            links = found if links is None else links.union(found).checkpoint()
+            links = found if links is None else links.union(found)
             groups = components(links)
     members = described.withColumn("group", F.col("node"))
     if groups is not None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -156,3 +157,17 @@ def labelled_texts(
         .limit(limit)
     )
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table written to the cluster's shared checkpoint folder and read again.
+
+    This cuts the lineage, so a lost executor costs no recomputation of earlier steps.
+    """
+    context = table.sparkSession.sparkContext
+    folder = context.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    path = f"{folder}/{uuid4()}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
