@@ -11,7 +11,10 @@ exact count of common elements decides.
 Groups need one link per document, not all pairs. Equal sets become one node first. Then,
 round by round, each node is compared with one node of another group that shares a
 signature, and linked groups merge. Nodes that still share a signature with
-another group after some rounds are compared with all of its nodes there, so no link is lost.
+another group after some rounds are compared with all of its nodes there, so no link is
+lost. They are put into blocks with the nodes that they share a common signature with; two
+blocks are compared at once by a matrix product, and only a spanning set of links leaves
+the task. A large group of near copies thus costs neither a row per pair nor a large task.
 
 A set holds the distinct runs of ``n`` words of a text, ASCII letters in lower case; a
 shorter text is one run. Null and empty texts have an empty set and no links. Rows with one
@@ -36,7 +39,9 @@ SIMILARITY_PERCENT = 85
 #: Largest set of a band by its smallest one.
 BAND_WIDTH = 1.3
 #: Rounds that compare a node with one other before all that are left are compared.
-ROUNDS = 3
+ROUNDS = 2
+#: Nodes of a block, about, when the rest is compared, and rows of blocks a task gets at once.
+BLOCK_NODES, TASK_ROWS = 256, 4_096
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, n: int) -> Iterator[np.ndarray]:
@@ -175,6 +180,62 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_both.select("node", "other", "elements", "others").mapInArrow(compare, "node bigint, other bigint")
 
 
+def spanning_links(nodes: np.ndarray, groups: np.ndarray, elements: pa.ListArray, percent: int) -> tuple:
+    """Links that connect nodes as all links between similar sets of these nodes would."""
+    sizes = np.diff(elements.offsets.to_numpy())
+    _, column = np.unique(elements.flatten().to_numpy(), return_inverse=True)
+    row = np.repeat(np.arange(len(nodes)), sizes)
+    both = np.zeros((len(nodes), len(nodes)), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    width = 4096
+    for begin in range(0, int(column[-1]) + 1, width):
+        part = slice(*np.searchsorted(column, [begin, begin + width]))
+        present = np.zeros((len(nodes), min(width, int(column[-1]) + 1 - begin)), dtype=np.float32)
+        present[row[part], column[part] - begin] = 1
+        both += present @ present.T
+    near = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    near |= groups[:, None] == groups
+    label = np.arange(len(nodes))
+    while True:
+        lowest = np.where(near, label, len(nodes)).min(axis=1)
+        lowest = lowest[lowest]
+        if (lowest == label).all():
+            return nodes[label != np.arange(len(nodes))], nodes[label[label != np.arange(len(nodes))]]
+        label = lowest
+
+
+def links_by_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among all nodes that share a signature (``signature``, ``node``, ``component``)."""
+    counts = rows.groupBy("signature").agg(F.count("*").alias("size"))
+    home = F.max(F.struct("size", "signature")).alias("home")
+    homes = stored(rows.join(counts, "signature").groupBy("node", "component").agg(home).select("node", "component", "home.signature"))
+    blocks = homes.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
+    number = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    homes = stored(homes.join(blocks, "signature").select("node", "component", F.xxhash64("signature", number).alias("block")))
+    met = stored(rows.select("signature", "node").join(homes, "node").select("signature", "block").distinct())
+    pairs = met.withColumnRenamed("block", "low").join(met.withColumnRenamed("block", "high"), "signature")
+    pairs = pairs.where("low <= high").select("low", "high").distinct()
+    pairs = stored(pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))).join(homes, "block"))
+    tasks = pairs.count() // TASK_ROWS + 1
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("low", "ascending"), ("high", "ascending")]).combine_chunks()
+        low, high, nodes, groups = (table[name].to_numpy() for name in ("low", "high", "node", "component"))
+        starts = np.flatnonzero(np.concatenate(([True], (np.diff(low) != 0) | (np.diff(high) != 0))))
+        elements = table["elements"].combine_chunks()
+        links = [(nodes[:0], nodes[:0])]
+        for begin, end in zip(starts, [*starts[1:], len(nodes)]):
+            if (groups[begin:end] != groups[begin]).any():
+                part = slice(begin, end)
+                links.append(spanning_links(nodes[part], groups[part], elements[part], percent))
+        return pa.table({"node": np.concatenate([a for a, _ in links]), "other": np.concatenate([b for _, b in links])})
+
+    task = F.pmod(F.xxhash64("low", "high"), F.lit(tasks)).alias("task")
+    dealt = pairs.select("low", "high", "node", "component", task).join(sets, "node")
+    return dealt.groupBy("task").applyInArrow(compare, "node bigint, other bigint").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for nodes with links (``node``, ``other``).
 
@@ -216,10 +277,9 @@ def near_copy_groups(
             centres = rows.groupBy("signature").agg(F.min(centre).alias("centre"))
             pairs = rows.join(centres, "signature").where("component <> centre.component")
             pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre")).select("node", F.col("centre.node").alias("other"))
+            found = stored(similar_pairs(pairs, sets, percent))
         else:
-            others = rows.select("signature", F.col("node").alias("other"), F.col("component").alias("theirs"))
-            pairs = rows.join(others, "signature").where("component < theirs").select("node", "other").distinct()
-        found = stored(similar_pairs(pairs, sets, percent))
+            found = stored(links_by_blocks(rows, sets, percent))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
