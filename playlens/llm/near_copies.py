@@ -213,10 +213,12 @@ def links_by_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     blocks = homes.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
     number = F.pmod(F.xxhash64("node"), F.col("blocks"))
     homes = stored(homes.join(blocks, "signature").select("node", "component", F.xxhash64("signature", number).alias("block")))
-    met = stored(rows.select("signature", "node").join(homes, "node").select("signature", "block").distinct())
-    pairs = met.withColumnRenamed("block", "low").join(met.withColumnRenamed("block", "high"), "signature")
-    pairs = pairs.where("low <= high").select("low", "high").distinct()
-    pairs = stored(pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))).join(homes, "block"))
+    placed = stored(rows.select("signature", "node").join(homes, "node"))
+    met = placed.groupBy("signature", F.col("block").alias("met")).agg(F.count("*").alias("times"))
+    # Of two blocks, only nodes that share a signature with the other one are compared.
+    pairs = placed.join(met, "signature").where("block <> met OR times > 1")
+    pairs = pairs.select(F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "node", "component")
+    pairs = stored(pairs.distinct())
     tasks = pairs.count() // TASK_ROWS + 1
 
     def compare(table: pa.Table) -> pa.Table:
