@@ -23,7 +23,6 @@ DEFAULT_GAP_SECONDS = 1800
 DEFAULT_BUCKET_SECONDS = 86_400
 
 _UNB = Window.unboundedPreceding
-_UNF = Window.unboundedFollowing
 
 
 def time_bucket(ts: Column, bucket_seconds: int) -> Column:
@@ -76,6 +75,9 @@ def sessionize(
     part = [*user_key, "_b"]
 
     wb = Window.partitionBy(*part).orderBy(t, i)
+    # What follows a play is a running value in descending order; a frame that ends at
+    # the last row would be computed anew for every row.
+    later = Window.partitionBy(*part).orderBy(F.desc(t), F.desc(i)).rowsBetween(_UNB, -1)
     is_open = F.col("_open") == 1
     a = (
         keyed.withColumn("_rn", F.row_number().over(wb))
@@ -83,7 +85,7 @@ def sessionize(
         .withColumn("_open", F.when(F.col("_gap_us") > gap_us, 1).otherwise(0))
         .withColumn("_opens_upto", F.sum("_open").over(wb.rowsBetween(_UNB, 0)))
         .withColumn("_last_open_rn", F.max(F.when(is_open, F.col("_rn"))).over(wb.rowsBetween(_UNB, 0)))
-        .withColumn("_next_open_rn", F.min(F.when(is_open, F.col("_rn"))).over(wb.rowsBetween(1, _UNF)))
+        .withColumn("_next_open_rn", F.min(F.when(is_open, F.col("_rn"))).over(later))
     )
 
     # One row per (user, bucket): what later and earlier buckets need to know.
@@ -96,6 +98,7 @@ def sessionize(
         F.min(F.when(is_open, F.col("_rn"))).alias("_min_open_rn"),
     )
     wu = Window.partitionBy(*user_key).orderBy("_b")
+    later_buckets = Window.partitionBy(*user_key).orderBy(F.desc("_b")).rowsBetween(_UNB, -1)
     first_open = F.col("_first_open") == 1
     s = (
         summary.withColumn(
@@ -124,7 +127,7 @@ def sessionize(
         .withColumn(
             "_carried_next",
             F.coalesce(
-                F.first("_bucket_first_open", ignorenulls=True).over(wu.rowsBetween(1, _UNF)),
+                F.last("_bucket_first_open", ignorenulls=True).over(later_buckets),
                 F.col("_user_rows") + 1,
             ),
         )

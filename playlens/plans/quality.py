@@ -64,7 +64,7 @@ def validate_plays(plays: DataFrame, plays_test: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("reason_end"),
     )
     rows = labelled.unionByName(unlabelled)
-    no_user = F.col("username").isNull() | (F.trim(F.col("username")) == "")
+    no_user = F.col("username").isNull() | F.col("username").rlike(r"(?U)^\s*$")
     bad_ts = F.col("offline_timestamp").isNotNull() & (F.abs(F.col("offline_timestamp")) > MAX_EPOCH_SECONDS)
     unl = (F.col("source") == "plays") & F.col("reason_end").isNull()
     per_id = rows.groupBy("source", "obs_id").agg(

@@ -8,6 +8,7 @@ the unlabelled ``plays_test``, the parsed catalogs ``track_docs`` and
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +54,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing is stored; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A text that changes when a file of these tables is added, removed or rewritten."""
+    found = [data_dir]
+    for table in tables:
+        file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+        files = read_table(spark, data_dir, table).select(file.cast("decimal(38,0)").alias("file")).distinct()
+        found.append(str(tuple(map(str, files.agg(F.count("*"), F.sum("file")).first()))))
+    return "|".join(found)
+
+
 def distinct_plays(plays: DataFrame, where: Column | None = None) -> DataFrame:
     """One row per obs_id, optionally only the rows satisfying ``where``.
 
