@@ -59,6 +59,11 @@ ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + r")(?![A-Za-z0-9])"
 FIRST_DAY, LAST_DAY, CYCLE = "1901-01-01", "2096-12-31", (21, 487)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _prf(key: Column, *parts: Column) -> Column:
     """Keyed hash of the parts, as 128 hexadecimal digits."""
     return F.sha2(F.concat_ws("|", key, *[part.cast("string") for part in parts]), 512)
@@ -86,7 +91,7 @@ def permute_number(number: Column, left: int, right: int, key: Column, kind: str
         )
 
     mixed = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, step)
-    return mixed["l"] * right + mixed["r"]
+    return let(mixed, lambda halves: halves["l"] * right + halves["r"])
 
 
 def permute_characters(value: Column, key: Column, kind: str, letters: int = 26) -> Column:
@@ -99,14 +104,14 @@ def permute_characters(value: Column, key: Column, kind: str, letters: int = 26)
     """
 
     def shifted(half: Column, digest: Column) -> Column:
-        def turn(character: Column, i: Column) -> Column:
+        def turn(character: Column, i: Column, digest: Column) -> Column:
             code = F.ascii(character)
             first = F.when(code.between(48, 57), 48).when(code.between(65, 90), 65).when(code.between(97, 122), 97)
             size = F.when(code.between(48, 57), 10).otherwise(letters)
             by = _number(digest, i % 32, 4)
             return F.when(first.isNull(), character).otherwise(F.char(first + (code - first + by) % size))
 
-        return F.array_join(F.transform(F.split(half, ""), turn), "")
+        return let(digest, lambda known: F.array_join(F.transform(F.split(half, ""), lambda c, i: turn(c, i, known)), ""))
 
     middle = (F.length(value) / 2).cast("int")
     halves = F.struct(
@@ -117,7 +122,7 @@ def permute_characters(value: Column, key: Column, kind: str, letters: int = 26)
         return F.struct(state["r"].alias("l"), shifted(state["l"], _prf(key, F.lit(kind), i, state["r"])).alias("r"))
 
     mixed = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, step)
-    return F.concat(mixed["l"], mixed["r"])
+    return let(mixed, lambda halves: F.concat(halves["l"], halves["r"]))
 
 
 def digits_of(value: Column) -> Column:
@@ -127,7 +132,7 @@ def digits_of(value: Column) -> Column:
 def fill_digits(template: Column, digits: Column) -> Column:
     """The template with its digits replaced, in order, by the given ones."""
 
-    def fill(state: Column, character: Column) -> Column:
+    def fill(state: Column, character: Column, digits: Column) -> Column:
         digit = character.between("0", "9") & (F.length(character) == 1)
         return F.struct(
             F.concat(state["text"], F.when(digit, F.substring(digits, state["used"] + 1, F.lit(1))).otherwise(character)).alias("text"),
@@ -135,7 +140,7 @@ def fill_digits(template: Column, digits: Column) -> Column:
         )
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
-    return F.aggregate(F.split(template, ""), start, fill)["text"]
+    return let(digits, lambda known: F.aggregate(F.split(template, ""), start, lambda state, c: fill(state, c, known))["text"])
 
 
 def luhn_sum(digits: Column, doubled: int) -> Column:
@@ -146,11 +151,14 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
 
 
 def card_pseudonym(value: Column, key: Column) -> Column:
-    digits = digits_of(value)
-    inner = F.substring(digits, F.lit(2), F.length(digits) - 2)
-    payload = F.concat(F.substring(digits, 1, 1), permute_characters(inner, key, "card"))
-    check = (10 - luhn_sum(payload, 0) % 10) % 10
-    return F.when(luhn_sum(digits, 1) % 10 == 0, fill_digits(value, F.concat(payload, check.cast("string"))))
+    def replaced(digits: Column) -> Column:
+        inner = F.substring(digits, F.lit(2), F.length(digits) - 2)
+        payload = F.concat(F.substring(digits, 1, 1), permute_characters(inner, key, "card"))
+        check = lambda payload: ((10 - luhn_sum(payload, 0) % 10) % 10).cast("string")
+        changed = let(payload, lambda known: F.concat(known, check(known)))
+        return F.when(luhn_sum(digits, 1) % 10 == 0, fill_digits(value, changed))
+
+    return let(digits_of(value), replaced)
 
 
 def phone_pseudonym(value: Column, key: Column) -> Column:
@@ -176,13 +184,13 @@ def ssn_pseudonym(value: Column, key: Column) -> Column:
             number % 9999 + 1,
         )
 
-    return F.transform(F.array(permute_number(number, 898 * 99, 9999, key, "ssn")), written)[0]
+    return let(permute_number(number, 898 * 99, 9999, key, "ssn"), written)
 
 
 def ip_pseudonym(value: Column, key: Column) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("bigint"), lambda n, octet: n * 256 + octet.cast("bigint"))
     octets = lambda n: F.concat_ws(".", *[(F.shiftright(n, 8 * k) % 256).cast("string") for k in (3, 2, 1, 0)])
-    return F.transform(F.array(permute_number(number, 1 << 16, 1 << 16, key, "ip")), octets)[0]
+    return let(permute_number(number, 1 << 16, 1 << 16, key, "ip"), octets)
 
 
 def date_pseudonym(value: Column, key: Column) -> Column:
@@ -210,7 +218,7 @@ def date_pseudonym(value: Column, key: Column) -> Column:
         )
 
     moved = F.date_add(F.lit(FIRST_DAY).cast("date"), ((passed / size).cast("int") * size + place).cast("int"))
-    return F.when(date.between(FIRST_DAY, LAST_DAY), F.transform(F.array(moved), written)[0])
+    return F.when(date.between(FIRST_DAY, LAST_DAY), let(moved, written))
 
 
 def pseudonym(value: Column, key: Column) -> Column:
