@@ -13,7 +13,6 @@ Repeated rows are judged alike; extra columns are not read.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
