@@ -162,7 +162,10 @@ def labelled_texts(
 def stored(table: DataFrame) -> DataFrame:
     """The table written to the cluster's shared checkpoint folder and read again.
 
-    This cuts the lineage, so a lost executor costs no recomputation of earlier steps.
+    This cuts the lineage, so a lost executor costs no recomputation of earlier steps. The
+    shuffle files behind the table are no longer needed then. Spark deletes them when the
+    JVM collects the objects that stand for them; asking for it here keeps the disks of a
+    job with many steps from filling up.
     """
     context = table.sparkSession.sparkContext
     folder = context.getCheckpointDir()
@@ -170,4 +173,5 @@ def stored(table: DataFrame) -> DataFrame:
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{folder}/{uuid4()}"
     table.write.parquet(path)
+    context._jvm.System.gc()
     return table.sparkSession.read.schema(table.schema).parquet(path)
