@@ -24,6 +24,7 @@ def user_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def histogram(values: DataFrame, bins: int = 20, col: str = "x") -> DataFrame:
     """Equal-width bins over the observed range; empty bins included; the top bin holds the maximum.
 
+    A value lies in the bin whose ``lower`` <= value < ``upper``, exactly as these are returned.
     When all values are equal the range widens by 0.5 on each side.
     """
     stats = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
@@ -33,9 +34,12 @@ def histogram(values: DataFrame, bins: int = 20, col: str = "x") -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    binned = values.where(F.col(col).isNotNull()).select(
-        F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int").alias("bin")
-    )
+    # The division can miss by one bin at an edge; the edges themselves decide.
+    near = F.floor((F.col(col) - F.lit(lo)) / F.lit(width)) + 1
+    below = F.col(col) < F.lit(lo) + (near - 1) * F.lit(width)
+    above = F.col(col) >= F.lit(lo) + near * F.lit(width)
+    exact = near - below.cast("int") + above.cast("int")
+    binned = values.where(F.col(col).isNotNull()).select(F.least(exact, F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n_users"))
     # The bin numbers come from the one-row statistics, exploded to all bins.
     all_bins = values.agg(F.count(col).alias("_n")).select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -112,9 +116,9 @@ st AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
 """
 
 USER_SKIP_RATE_HISTOGRAM_SQL = USER_RATES_SQL + """
-, b AS (SELECT least(floor((x - lo) / ((hi - lo) / 20)) + 1, 20)::INT AS bin FROM u, st)
 SELECT g.bin::INT AS bin, lo + (g.bin - 1) * ((hi - lo) / 20) AS lower, lo + g.bin * ((hi - lo) / 20) AS upper,
-       (SELECT count(*) FROM b WHERE b.bin = g.bin)::BIGINT AS n_users
+       (SELECT count(*) FROM u WHERE (g.bin = 1 OR x >= lo + (g.bin - 1) * ((hi - lo) / 20))
+          AND (g.bin = 20 OR x < lo + g.bin * ((hi - lo) / 20)))::BIGINT AS n_users
 FROM st, range(1, 21) g(bin) WHERE st.n > 0
 """
 

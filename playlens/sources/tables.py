@@ -79,9 +79,8 @@ def distinct_plays(plays: DataFrame, where: Column | None = None) -> DataFrame:
 
     Export repeats share an obs_id and are identical, so keeping any one row per
     id is exact, and a row filter may run before the deduplication: it then
-    reaches the Parquet scan and shrinks the shuffle. The deduplication is a
-    hash aggregate on obs_id: ids are spread evenly, and Catalyst prunes the
-    columns the caller does not use before the shuffle.
+    reaches the Parquet scan and shrinks the shuffle. Ids are spread evenly, and
+    Catalyst prunes the columns the caller does not use before the shuffle.
     """
     if where is not None:
         plays = plays.where(where)

@@ -88,6 +88,19 @@ def test_one_hot_golden(spark):
     assert [tuple(r) for r in out.select(*names).collect()] == [(0, 1, 0), (1, 0, 0), (0, 0, 1), (0, 1, 0)]
 
 
+def test_every_os_token_has_its_own_column(spark, tmp_path):
+    from playlens.operators.boosting import assemble, os_indicator_names, with_os_indicators
+
+    tokens = ["a-b", "a_b", "a.b", "a`b", "(a)", None, *(f"os{k}" for k in range(1_100))]
+    table = spark.createDataFrame([(k, 0, token) for k, token in enumerate(tokens)], "obs_id long, target int, platform_os string")
+    wide, names = with_os_indicators(table, os_indicator_names(table))
+    assert names == sorted("platform_os_" + (token or "nan") for token in tokens)
+    wide.write.parquet(str(tmp_path / "wide"))
+    stored = spark.read.parquet(str(tmp_path / "wide"))
+    for row in assemble(stored, names, ["obs_id"]).collect():
+        assert [names[k] for k in row.features.toArray().nonzero()[0]] == ["platform_os_" + (tokens[row.obs_id] or "nan")]
+
+
 def test_dictionary_golden(spark):
     from playlens.operators.encoding import encode, fit_dictionaries
 

@@ -72,6 +72,13 @@ def test_histogram_golden(spark):
     assert [r.n_users for r in D.histogram(vals, bins=2).orderBy("bin").collect()] == [2, 2]
 
 
+def test_histogram_follows_its_edges(spark):
+    values = [k / 20 for k in range(21)]
+    bins = D.histogram(spark.createDataFrame([(v,) for v in values], "x double"), bins=20).orderBy("bin").collect()
+    for r in bins:
+        assert r.n_users == sum(r.lower <= v and (v < r.upper or r.bin == 20) for v in values)
+
+
 def test_matrix_is_symmetric(spark, odd_dir):
     m = {(r.col_a, r.col_b): r.v for r in S.categorical_association_matrix(spark, odd_dir).collect()}
     assert len(m) == 25
