@@ -112,13 +112,14 @@ def fit_language_model(documents: DataFrame, limit: int = TRAINING_ROWS) -> Lang
     )
     profiles = map_texts(
         documents.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id"),
-        "profile array<float>",
-        lambda: lambda texts: [[byte_profile(text) for text in texts]],
+        "profile binary",
+        lambda: lambda texts: [[byte_profile(text).tobytes() for text in texts]],
     )
     rows = profiles.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "lang").toPandas()
     if rows.empty:
         return None
-    x, lang = np.stack(rows["profile"]), rows["lang"].to_numpy()
+    lang = rows["lang"].to_numpy()
+    x = np.frombuffer(b"".join(rows.pop("profile")), dtype=np.float32).reshape(-1, WIDTH)
     family_of = {name: family for family, names in FAMILIES.items() for name in names}
     groups: dict[str, list[str]] = {}
     for name in sorted(set(lang)):
