@@ -16,6 +16,7 @@ nothing can be learned, and every score is 0.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Callable
@@ -46,14 +47,14 @@ HOLDOUT = 3
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
-def word_grams(word: bytes) -> np.ndarray:
+def word_grams(word: bytes) -> list[int]:
     """Buckets of a word's character n-grams and of the word itself; none without a letter."""
     letters = NOT_LETTERS.sub("", word.decode("utf-8", "replace").lower())
     if not letters:
-        return np.empty(0, dtype=np.int32)
+        return []
     marked = f"<{letters}>"
     grams = {marked[i : i + n] for n in N_GRAMS for i in range(len(marked) - n + 1)} | {marked}
-    return np.array([zlib.crc32(gram.encode()) % BUCKETS for gram in sorted(grams)], dtype=np.int32)
+    return [zlib.crc32(gram.encode()) % BUCKETS for gram in grams]
 
 
 def worst_passage(margins: np.ndarray) -> tuple[float, int, int]:
@@ -68,12 +69,13 @@ def worst_passage(margins: np.ndarray) -> tuple[float, int, int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    grams: np.ndarray  # (bucket,): what an n-gram adds to the margin of its word
+    grams: list[float]  # by bucket: what an n-gram adds to the margin of its word
     offset: float
 
     def word_margin(self, word: bytes) -> float:
         found = word_grams(word)
-        return float(self.grams[found].mean()) if len(found) else 0.0
+        # fsum: the same result in whatever order the n-grams come.
+        return math.fsum([self.grams[bucket] for bucket in found]) / len(found) if found else 0.0
 
     def score(self, margins: np.ndarray) -> float:
         """Probability that the worst passage of a text with these word margins is toxic."""
@@ -99,7 +101,7 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 4, seed
         for text in texts
     ]
     labelled = [(words, int(label)) for words, label in zip(places, labels) if len(words)]
-    grams = Ragged.of([word_grams(word) for word in vocabulary], np.int32)
+    grams = Ragged.of([np.array(sorted(word_grams(word)), dtype=np.int32) for word in vocabulary], np.int32)
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSION)).astype(np.float32)
     softmax = np.zeros((DIMENSION, 2))
     softmax[:, 1] = rng.normal(0, 0.1, DIMENSION)
@@ -136,7 +138,7 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 4, seed
             seen_softmax += (by_softmax**2).mean()
             softmax -= 0.5 * by_softmax / np.sqrt(seen_softmax)
             offset -= 0.02 * error.mean(axis=0)
-    return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(offset[1] - offset[0]))
+    return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).tolist(), float(offset[1] - offset[0]))
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> ToxicityModel | None:
