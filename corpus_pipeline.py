@@ -28,8 +28,8 @@ def reject_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_copy_groups(documents).where("component_id <> doc_id").select("doc_id").distinct()
+    """Keep the document with the smallest id of each group that shares 80 % of its word 5-grams."""
+    copies = near_copy_groups(documents, n=5, percent=80).where("component_id <> doc_id").select("doc_id").distinct()
     return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
 
 
