@@ -1,6 +1,7 @@
 """Token counts of documents under a unigram model, without writing the tokens.
 
-A word's tokens are its most likely cut into pieces. The distinct words of a batch form a
+A text is cut by the rank file's split pattern, so a word includes the space before it, and
+other white space counts too. A word's tokens are its most likely cut into pieces. The distinct words of a batch form a
 trie: sorted, they are its depth-first walk, and two neighbours share the path of their
 common prefix. The forward scores (best log-likelihood and its number of pieces) are kept
 along that path, so a shared prefix is computed once; the count at a word's end is stored
@@ -10,7 +11,7 @@ Piece scores come from a public rank file: Zipf's law gives the piece of rank r
 log-probability -log(r + 1), up to a constant that all pieces share. Every single byte is a piece, so every
 word has a cut. Of equally likely cuts the one with fewest pieces counts.
 
-Words are separated by ASCII white space, which is no token. Null and empty texts count 0.
+``n_words`` counts what ASCII white space separates. Null and empty texts count 0.
 Repeated rows count alike; extra columns are not read.
 """
 
@@ -22,13 +23,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlens.llm.byte_bpe import RANK_FILE, read_ranks
+from playlens.llm.byte_bpe import RANK_FILE, SPLIT, read_ranks, text_parts
 from playlens.llm.texts import map_texts
 
 #: Added to every piece's log-probability: the logarithm of the ranks' harmonic sum is close to this.
 NORMALIZER = -math.log(12)
-#: Distinct words a task remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Distinct parts of texts a task remembers before it starts anew.
+REMEMBERED_PARTS = 500_000
 
 
 def piece_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -67,15 +68,16 @@ def count_tokens(documents: DataFrame, ranks: dict[bytes, int], longest_piece: i
 
     def start() -> Callable:
         scores = {piece: score for piece, score in piece_scores(ranks).items() if len(piece) <= longest_piece}
-        known: dict[bytes, int] = {}
+        known: dict[str, int] = {}
 
         def count(texts: list[bytes]) -> list:
-            words = [text.split() for text in texts]
-            if len(known) > REMEMBERED_WORDS:
+            parts = [text_parts(text.decode()) for text in texts]
+            if len(known) > REMEMBERED_PARTS:
                 known.clear()
-            new = set().union(*words).difference(known)
-            known.update(count_pieces(list(new), scores, longest_piece))
-            return [[len(w) for w in words], [sum(map(known.__getitem__, w)) for w in words]]
+            new = {part: [word.encode() for word in SPLIT.findall(part)] for part in set().union(*parts).difference(known)}
+            counts = count_pieces(list(set().union(*new.values())), scores, longest_piece)
+            known.update((part, sum(map(counts.__getitem__, words))) for part, words in new.items())
+            return [[len(text.split()) for text in texts], [sum(map(known.__getitem__, p)) for p in parts]]
 
         return count
 
