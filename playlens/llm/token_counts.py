@@ -33,8 +33,14 @@ REMEMBERED_PARTS = 500_000
 
 
 def piece_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
-    """Log-probability of each piece by its rank."""
-    return {piece: NORMALIZER - math.log(rank + 1) for piece, rank in ranks.items()}
+    """Log-probability of each piece by its rank; minus infinity for other ends of pieces.
+
+    A search that goes backwards from a piece's end can stop at the first bytes without a
+    score, so long pieces cost nothing where they do not occur.
+    """
+    scores = {piece[begin:]: -math.inf for piece in ranks for begin in range(1, len(piece))}
+    scores.update((piece, NORMALIZER - math.log(rank + 1)) for piece, rank in ranks.items())
+    return scores
 
 
 def count_pieces(words: list[bytes], scores: dict[bytes, float], longest: int) -> dict[bytes, int]:
@@ -47,27 +53,25 @@ def count_pieces(words: list[bytes], scores: dict[bytes, float], longest: int) -
         del best[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
             top = (-math.inf, 0)
-            for begin in range(max(0, end - longest), end):
+            for begin in range(end - 1, max(0, end - longest) - 1, -1):
                 score = find(word[begin:end])
-                if score is not None:
-                    before, pieces = best[begin]
-                    if (found := (before + score, pieces - 1)) > top:
-                        top = found
+                if score is None:
+                    break
+                before, pieces = best[begin]
+                if (found := (before + score, pieces - 1)) > top:
+                    top = found
             best.append(top)
         counts[word] = -best[len(word)][1]
         last = word
     return counts
 
 
-def count_tokens(documents: DataFrame, ranks: dict[bytes, int], longest_piece: int = 16) -> DataFrame:
-    """``n_words`` and ``n_tokens`` of every document.
-
-    Pieces of more than ``longest_piece`` bytes are not used: they are rare in words and
-    would make every prefix look further back.
-    """
+def count_tokens(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``n_words`` and ``n_tokens`` of every document."""
+    longest = max(map(len, ranks))
 
     def start() -> Callable:
-        scores = {piece: score for piece, score in piece_scores(ranks).items() if len(piece) <= longest_piece}
+        scores = piece_scores(ranks)
         known: dict[str, int] = {}
 
         def count(texts: list[bytes]) -> list:
@@ -75,7 +79,7 @@ def count_tokens(documents: DataFrame, ranks: dict[bytes, int], longest_piece: i
             if len(known) > REMEMBERED_PARTS:
                 known.clear()
             new = {part: [word.encode() for word in SPLIT.findall(part)] for part in set().union(*parts).difference(known)}
-            counts = count_pieces(list(set().union(*new.values())), scores, longest_piece)
+            counts = count_pieces(list(set().union(*new.values())), scores, longest)
             known.update((part, sum(map(counts.__getitem__, words))) for part, words in new.items())
             return [[len(text.split()) for text in texts], [sum(map(known.__getitem__, p)) for p in parts]]
 
