@@ -19,6 +19,10 @@ email      an address with a top-level domain                   separators, doma
 secret     access keys by prefix, hexadecimal keys and passwords prefix, letters' case
 ========== ==================================================== ==========================
 
+A card next to other numbers is found among them when it stands in one group of digits, or
+begins as issuers' numbers do and stands in groups of four digits or more (the last may be
+shorter). Of several at one place the longest counts.
+
 Card numbers get a new check digit, addresses stay addresses, and dates move to another
 real day of their 28-year calendar cycle. Anything else in a text is unchanged, and so is
 a text without such data. A null text stays null and an empty one empty.
@@ -55,6 +59,17 @@ PATTERNS = {
 }
 ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + r")(?![A-Za-z0-9])"
 
+#: The card numbers of issuers, and how a card is written that stands next to other numbers.
+ISSUED = r"4(?:\d{12}|\d{15}|\d{18})|(?:2[2-7]|5[1-5])\d{14}|3[47]\d{13}|(?:3[05689]|5[06-9]|6\d)\d{11,17}"
+GROUPED = r"\d{4,}(?:[ \-]\d{4,})*(?:[ \-]\d{1,3})?"
+#: ``ANY`` for a text with such cards, which stand for CARDS: no other run of digits goes on into one.
+NO_CARD_NEXT = r"(?![ .\-](?:CARDS)(?![A-Za-z0-9]))"
+ANY_AND_CARDS = (
+    ANY.replace("(?:[ ", f"(?:{NO_CARD_NEXT}[ ")
+    .replace(r"\+\d{1,3}[", rf"\+\d{{1,3}}{NO_CARD_NEXT}[")
+    .replace(PATTERNS["date"], PATTERNS["date"] + "|CARDS")
+)
+
 #: The days a date may have, and the length of the calendar's cycle of 28 years: 21 times 487 days.
 FIRST_DAY, LAST_DAY, CYCLE = "1901-01-01", "2096-12-31", (21, 487)
 
@@ -150,6 +165,19 @@ def luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(places, F.lit(0), lambda total, i: total + (digit(i) / 10).cast("int") + digit(i) % 10)
 
 
+def cards_among_numbers(text: Column) -> Column:
+    """The valid cards of a text, the longest first, also those within longer runs of digits."""
+
+    def valid(value: Column) -> Column:
+        card = lambda digits: (digits.rlike(f"^(?:{ISSUED})$") | (digits == value)) & (luhn_sum(digits, 1) % 10 == 0)
+        return value.rlike(f"^{GROUPED}$") & let(digits_of(value), card)
+
+    # Looking ahead finds runs that overlap.
+    runs = [rf"(?<![A-Za-z0-9])(?=(\d(?:[ \-]?\d){{{size - 1}}})(?![A-Za-z0-9]))" for size in range(19, 12, -1)]
+    found = F.concat(*[F.regexp_extract_all(text, F.lit(run), F.lit(1)) for run in runs])
+    return F.filter(F.array_distinct(found), valid)
+
+
 def card_pseudonym(value: Column, key: Column) -> Column:
     def replaced(digits: Column) -> Column:
         inner = F.substring(digits, F.lit(2), F.length(digits) - 2)
@@ -252,14 +280,21 @@ def pseudonym(value: Column, key: Column) -> Column:
 def pseudonymize(text: Column, key: str) -> Column:
     """The text with every valid identifier replaced by its pseudonym under ``key``."""
     secret = F.lit(key)
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    between = F.split(text, ANY, -1)
-    replaced = F.array_join(
-        F.zip_with(between, found, lambda plain, value: F.concat(plain, F.coalesce(pseudonym(value, secret), F.lit("")))),
-        "",
-    )
+
+    def replaced(pattern: Column) -> Column:
+        found = F.regexp_extract_all(text, pattern, F.lit(0))
+        between = F.split(text, pattern, -1)
+        return F.array_join(
+            F.zip_with(between, found, lambda plain, value: F.concat(plain, F.coalesce(pseudonym(value, secret), F.lit("")))),
+            "",
+        )
+
+    def pattern(cards: Column) -> Column:
+        return F.when(F.size(cards) == 0, ANY).otherwise(F.replace(F.lit(ANY_AND_CARDS), F.lit("CARDS"), F.array_join(cards, "|")))
+
+    cards = F.when(text.rlike(PATTERNS["card"]), cards_among_numbers(text)).otherwise(F.array().cast("array<string>"))
     # Every pattern needs a digit or an at sign; most texts have neither and are done.
-    return F.when(text.rlike("[0-9@]") & text.rlike(ANY), replaced).otherwise(text)
+    return F.when(text.rlike("[0-9@]") & text.rlike(ANY), let(let(cards, pattern), replaced)).otherwise(text)
 
 
 def pseudonymize_documents(documents: DataFrame, key: str) -> DataFrame:
