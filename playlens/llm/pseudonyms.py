@@ -293,8 +293,7 @@ def pseudonymize(text: Column, key: str) -> Column:
         return F.when(F.size(cards) == 0, ANY).otherwise(F.replace(F.lit(ANY_AND_CARDS), F.lit("CARDS"), F.array_join(cards, "|")))
 
     cards = F.when(text.rlike(PATTERNS["card"]), cards_among_numbers(text)).otherwise(F.array().cast("array<string>"))
-    # Every pattern needs a digit or an at sign; most texts have neither and are done.
-    return F.when(text.rlike("[0-9@]") & text.rlike(ANY), let(let(cards, pattern), replaced)).otherwise(text)
+    return F.when(text.rlike(ANY), let(let(cards, pattern), replaced)).otherwise(text)
 
 
 def pseudonymize_documents(documents: DataFrame, key: str) -> DataFrame:
