@@ -1,111 +1,84 @@
-"""Exact running totals over a global order, without a single-task window.
-
-``Window.orderBy(...)`` with no partition moves every row into one task. The
-helpers here split the order into contiguous buckets instead:
-
-1. bucket edges are approximate quantiles of a numeric sort key (one pass), so
-   buckets hold similar numbers of rows; the key only has to be monotone in
-   the order, it does not decide the answer;
-2. rows get their bucket with a binary search over the edges (MLlib's
-   ``Bucketizer``, a JVM expression);
-3. a window per ``(group, bucket)`` gives the running value inside the bucket;
-4. one row per ``(group, bucket)`` with the bucket's total is prefix-summed in
-   bucket order and joined back.
-
-The per-bucket table has at most ``groups x buckets`` rows. It is broadcast
-only when a count shows it is under a fixed bound; otherwise it is joined on
-``(group, bucket)``, the key the rows are already partitioned by.
+"""Positions and running totals over a global order, without a single-task window.
+
+``Window.orderBy(...)`` with no partition moves every row into one task, and a window per
+group does so with the rows of a large group. Here Spark's range partitioning cuts the
+order into consecutive ranges of similar size, whatever the groups. A row's result is its
+value within its range plus the totals of its group's earlier ranges. That table of totals
+has one row per range and group that meet; it is broadcast only when a count shows it is
+small.
+
+Range bounds are sampled whenever a plan runs, so the placed rows are checkpointed: every
+later step sees the same ranges.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.joins import join_small
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 65_536
+ROWS_PER_RANGE = 1_000_000
 MAX_BROADCAST_ROWS = 1_000_000
+_BEFORE = (Window.unboundedPreceding, -1)
 
 
-def quantile_splits(df: DataFrame, key: str, n_buckets: int) -> list[float]:
-    """Strictly increasing split points for ``Bucketizer`` (open-ended at both sides)."""
-    if n_buckets <= 1:
-        return [-math.inf, math.inf]
-    probs = [k / n_buckets for k in range(1, n_buckets)]
-    accuracy = max(10_000, 20 * n_buckets)
-    edges = df.select(F.percentile_approx(F.col(key).cast("double"), probs, accuracy)).first()[0] or []
-    inner = sorted({float(e) for e in edges if e is not None and math.isfinite(e)})
-    return [-math.inf, *inner, math.inf]
-
-
-def bucketize(
-    df: DataFrame, key: str, out: str, rows: int | None = None, groups: list[str] | None = None
-) -> DataFrame:
-    """Add a bucket number ``out`` that is non-decreasing in ``key`` (within each group).
-
-    The number of buckets grows with the row count (about ``ROWS_PER_BUCKET``
-    rows each, at most ``MAX_BUCKETS``). With ``groups``, each group gets its
-    own quantile edges, so groups whose keys live on different scales are all
-    split evenly; the edges table has one row per group.
-    """
+def in_ranges(df: DataFrame, order: list[Column], out: str, rows: int | None = None) -> DataFrame:
+    """Add ``out``, the number of the row's range: rows with a smaller number come earlier in ``order``."""
     if rows is None:
         rows = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
-    if n_buckets == 1:
+    ranges = math.ceil(rows / ROWS_PER_RANGE)
+    if ranges <= 1:
         return df.withColumn(out, F.lit(0))
-    if groups:
-        probs = [k / n_buckets for k in range(1, n_buckets)]
-        accuracy = max(10_000, 20 * n_buckets)
-        edges = df.groupBy(*groups).agg(
-            F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("_edges")
-        )
-        with_edges = join_small(df, edges, groups, how="left", max_rows=MAX_BROADCAST_ROWS // n_buckets)
-        v = F.col(key).cast("double")
-        bucket = F.size(F.filter(F.col("_edges"), lambda e: e <= v))
-        return with_edges.withColumn(out, F.when(v.isNull(), F.lit(-1)).otherwise(bucket)).drop("_edges")
-    splits = quantile_splits(df, key, n_buckets)
-    tmp = f"{out}_key"
-    keyed = df.withColumn(tmp, F.col(key).cast("double"))
-    if len(splits) == 2:
-        return keyed.withColumn(out, F.lit(0)).drop(tmp)
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(keyed)
-    # A null key sorts first, in bucket -1.
-    return bucketed.withColumn(out, F.coalesce(F.col(out).cast("int"), F.lit(-1))).drop(tmp)
+    return df.repartitionByRange(ranges, *order).withColumn(out, F.spark_partition_id()).checkpoint()
 
 
 def kth_smallest(df: DataFrame, key: str, k: int, rows: int | None = None):
-    """The ``k``-th smallest non-null value of a numeric ``key`` (1-based), exactly.
+    """The ``k``-th smallest non-null value of ``key`` (1-based), exactly.
 
-    Bucket counts locate the bucket holding the k-th value; only that bucket
-    (about ``ROWS_PER_BUCKET`` rows) is ranked. Returns None when ``k`` is out
-    of range.
+    The ranges' row counts tell which range holds it; only that one is ranked. Returns None
+    when ``k`` is out of range.
     """
     data = df.select(key).where(F.col(key).isNotNull()).checkpoint()
     if rows is None:
         rows = data.count()
     if k < 1 or k > rows:
         return None
-    b = "_kth_bucket"
-    bucketed = bucketize(data, key, b, rows)
-    counts = sorted(bucketed.groupBy(b).count().collect())
+    placed = in_ranges(data, [F.col(key)], "_range", rows)
     before = 0
-    for row in counts:
-        if before + row["count"] >= k:
-            inside = bucketed.where(F.col(b) == row[b])
-            ranked = inside.withColumn("_kth_rn", F.row_number().over(Window.partitionBy(b).orderBy(key)))
-            return ranked.where(F.col("_kth_rn") == k - before).first()[key]
-        before += row["count"]
+    for number, size in sorted(placed.groupBy("_range").count().collect()):
+        if before + size >= k:
+            inside = placed.where(F.col("_range") == number)
+            ranked = inside.withColumn("_rank", F.row_number().over(Window.partitionBy("_range").orderBy(key)))
+            return ranked.where(F.col("_rank") == k - before).first()[key]
+        before += size
     return None
 
 
+def numbered(df: DataFrame, order: list[Column], out: str, groups: list[str] | None = None) -> DataFrame:
+    """Add ``out``: the row's position in its group, from 0, in ``order`` (a total order).
+
+    ``groups`` must not hold nulls. The rows are shuffled once: a row's place within its
+    sorted range gives its position, less the place of its group's first row there.
+    """
+    groups = list(groups or [])
+    keys = [*map(F.col, groups), *order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = placed.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of the place are the number of the range.
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    met = placed.groupBy(*groups, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(*_BEFORE)
+    start = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")
+    starts = met.select(*groups, "_range", start.alias("_start"))
+    joined = join_small(placed, starts, [*groups, "_range"], how="inner", max_rows=MAX_BROADCAST_ROWS)
+    return joined.select(*df.columns, (F.col("_start") + F.col("_place")).alias(out))
+
+
 def running_total(
     df: DataFrame,
-    sort_key: str,
     order: list[Column],
     value: Column,
     out: str,
@@ -116,25 +89,21 @@ def running_total(
 ) -> DataFrame:
     """Add ``out``: the sum (or max) of ``value`` over rows of the same group up to this row.
 
-    ``order`` must be a total order that starts with ``sort_key`` (or an order
-    monotone in it), e.g. ``[col("obs_id")]``. With ``inclusive`` false the row
-    itself is left out (the result is null/0 for the first row: 0 for sums,
-    null for max).
+    ``order`` must be a total order and ``groups`` must not hold nulls. With ``inclusive``
+    false the row itself is left out (the first row then gets 0 for sums, null for max).
     """
     groups = list(groups or [])
-    b = "_rt_bucket"
-    base = bucketize(df.withColumn("_rt_v", value), sort_key, b, rows, groups=groups)
-    w = Window.partitionBy(*groups, b).orderBy(*order)
-    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    keys = [*map(F.col, groups), *order]
+    placed = in_ranges(df.withColumn("_value", value), keys, "_range", rows)
     agg = F.sum if how == "sum" else F.max
-    data = base.withColumn("_rt_in", agg("_rt_v").over(frame))
-
-    totals = base.groupBy(*groups, b).agg(agg("_rt_v").alias("_rt_tot"))
-    wb = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_rt_off", agg("_rt_tot").over(wb)).drop("_rt_tot")
-    joined = join_small(data, totals, [*groups, b], how="inner", max_rows=MAX_BROADCAST_ROWS)
+    within = Window.partitionBy(*groups, "_range").orderBy(*order)
+    data = placed.withColumn("_inside", agg("_value").over(within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(*_BEFORE)
+    totals = placed.groupBy(*groups, "_range").agg(agg("_value").alias("_total"))
+    totals = totals.select(*groups, "_range", agg("_total").over(earlier).alias("_earlier"))
+    joined = join_small(data, totals, [*groups, "_range"], how="inner", max_rows=MAX_BROADCAST_ROWS)
     if how == "sum":
-        result = F.coalesce(F.col("_rt_off"), F.lit(0)) + F.coalesce(F.col("_rt_in"), F.lit(0))
+        result = F.coalesce("_earlier", F.lit(0)) + F.coalesce("_inside", F.lit(0))
     else:
-        result = F.greatest(F.col("_rt_off"), F.col("_rt_in"))
-    return joined.withColumn(out, result).drop("_rt_v", "_rt_in", "_rt_off", b)
+        result = F.greatest("_earlier", "_inside")
+    return joined.select(*df.columns, result.alias(out))

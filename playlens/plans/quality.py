@@ -140,7 +140,6 @@ def lateness_seconds(plays: DataFrame, id_col: str = "obs_id", ts_col: str = "ts
     plays = plays.select(id_col, ts_col).checkpoint()
     rm = running_total(
         plays,
-        id_col,
         [F.col(id_col)],
         F.unix_micros(F.col(ts_col)),
         "_prev_max_us",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlens.operators.auc import grouped_auc
-from playlens.operators.ordering import kth_smallest, running_total
+from playlens.operators.ordering import kth_smallest, numbered, running_total
 from playlens.plans import features as X
 from tests.oracle import assert_same, duck
 
@@ -47,16 +47,18 @@ def test_split_golden(spark):
     assert {r.split for r in X.split_column(few).collect()} == {"train"}
 
 
-def test_bucketed_running_total_many_buckets(spark, monkeypatch):
-    """Force many small buckets: prefix sums and k-th values stay exact."""
+def test_running_totals_and_positions_over_many_ranges(spark, monkeypatch):
+    """Force many small ranges: totals, positions and k-th values stay exact."""
     import playlens.operators.ordering as o
 
-    monkeypatch.setattr(o, "ROWS_PER_BUCKET", 37)
+    monkeypatch.setattr(o, "ROWS_PER_RANGE", 37)
     df = spark.range(1, 1001).select((F.col("id") * 7 % 1001).alias("k"), (F.col("id") % 3).alias("g"))
-    out = running_total(df, "k", [F.col("k")], F.lit(1), "pos", groups=["g"]).collect()
+    out = running_total(df, [F.col("k")], F.lit(1), "pos", groups=["g"]).collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r.g, []).append((r.k, r.pos))
+    counted = numbered(df, [F.col("k")], "pos", groups=["g"]).collect()
+    assert {(r.k, r.g, r.pos + 1) for r in counted} == {(r.k, r.g, r.pos) for r in out}
     for rows in by_group.values():
         rows.sort()
         assert [p for _, p in rows] == list(range(1, len(rows) + 1))
