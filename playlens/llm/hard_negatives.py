@@ -37,7 +37,7 @@ POSITIVES, NEGATIVES = 5, 10
 LOW, HIGH = 30, 90
 #: Candidates of a task and anchors compared with them at once, about; most centres there are.
 TASK_ROWS, TASK_ASKS, MOST_CENTRES = 8_192, 8_192, 4_096
-LEAF_ROWS, CHILDREN = 256, 16
+LEAF_ROWS, CHILDREN = 512, 8
 #: Room for rounding in the bounds, relative to the squared lengths.
 SLACK = 1e-9
 
@@ -103,20 +103,22 @@ class CoverTree:
 
 def search(tree: CoverTree, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, asks: dict, same: bool, k: int) -> tuple:
     """Ask, id and score of the ``k`` best rows in each ask's window."""
-    greatest = tree.reach(asks["vector"], asks["low"], asks["high"])
-    order = np.argsort(-greatest, axis=1, kind="stable")
-    worst = asks["low"].astype(float)
+    vector, low, high = asks["vector"], asks["low"].astype(float), asks["high"].astype(float)
+    greatest = tree.reach(vector, low, high)
+    order, worst = np.argsort(-greatest, axis=1, kind="stable"), low
     kept = np.empty(0, dtype=int), np.empty(0, dtype=ids.dtype), np.empty(0)
-    for step in range(len(tree.leaves)):
-        leaf = order[:, step]
-        going = np.flatnonzero(greatest[np.arange(len(leaf)), leaf] >= worst)
-        if not len(going):
+    begin = 0
+    while begin < len(tree.leaves):
+        # The best leaf alone, then the next two, then four: fewer and larger comparisons.
+        leaf, begin = order[:, begin : 2 * begin + 1], 2 * begin + 1
+        going = np.take_along_axis(greatest, leaf, axis=1) >= np.maximum(worst, -np.finfo(float).max)[:, None]
+        if not going.any():
             break
         found = [kept]
         for number in np.unique(leaf[going]):
-            rows, members = going[leaf[going] == number], tree.leaves[number]
-            scores = asks["vector"][rows] @ vectors[members].T
-            fits = (scores >= worst[rows, None]) & (scores <= asks["high"][rows, None])
+            rows, members = np.flatnonzero((going & (leaf == number)).any(axis=1)), tree.leaves[number]
+            scores = vector[rows] @ vectors[members].T
+            fits = (scores >= worst[rows, None]) & (scores <= high[rows, None])
             fits &= (asks["label"][rows, None] == labels[members]) == same
             fits &= asks["anchor_id"][rows, None] != ids[members]
             row, member = np.nonzero(fits)
