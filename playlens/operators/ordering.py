@@ -14,8 +14,9 @@ later step sees the same ranges.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlens.operators.joins import join_small
@@ -92,18 +93,42 @@ def running_total(
     ``order`` must be a total order and ``groups`` must not hold nulls. With ``inclusive``
     false the row itself is left out (the first row then gets 0 for sums, null for max).
     """
-    groups = list(groups or [])
-    keys = [*map(F.col, groups), *order]
-    placed = in_ranges(df.withColumn("_value", value), keys, "_range", rows)
-    agg = F.sum if how == "sum" else F.max
-    within = Window.partitionBy(*groups, "_range").orderBy(*order)
-    data = placed.withColumn("_inside", agg("_value").over(within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)))
+    last = 0 if inclusive else -1
+    return _totals(df, order, {out: value}, groups, how, rows, lambda w: w.rowsBetween(Window.unboundedPreceding, last))
+
+
+def earlier_totals(
+    df: DataFrame, time: str, values: dict[str, Column], groups: list[str], rows: int | None = None
+) -> DataFrame:
+    """Add the sum of each of ``values`` over the group's rows with a strictly smaller ``time``.
+
+    ``time`` is a whole number, without nulls. Rows with equal times don't count for each
+    other; ranges never part them, so a group of any size can be split.
+    """
+    return _totals(df, [F.col(time)], values, groups, "sum", rows, lambda w: w.rangeBetween(Window.unboundedPreceding, -1))
+
+
+def _totals(
+    df: DataFrame,
+    order: list[Column],
+    values: dict[str, Column],
+    groups: list[str] | None,
+    how: str,
+    rows: int | None,
+    frame: Callable[[WindowSpec], WindowSpec],
+) -> DataFrame:
+    """Each value's total within the row's range, joined with that of its group's earlier ranges."""
+    groups, agg = list(groups or []), F.sum if how == "sum" else F.max
+    placed = in_ranges(df.withColumns({f"_value_{n}": v for n, v in values.items()}), [*map(F.col, groups), *order], "_range", rows)
+    part = [*groups, "_range"]
+    within = frame(Window.partitionBy(*part).orderBy(*order))
+    data = placed.select(*df.columns, "_range", *[agg(f"_value_{n}").over(within).alias(f"_inside_{n}") for n in values])
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(*_BEFORE)
-    totals = placed.groupBy(*groups, "_range").agg(agg("_value").alias("_total"))
-    totals = totals.select(*groups, "_range", agg("_total").over(earlier).alias("_earlier"))
-    joined = join_small(data, totals, [*groups, "_range"], how="inner", max_rows=MAX_BROADCAST_ROWS)
+    totals = placed.groupBy(*part).agg(*[agg(f"_value_{n}").alias(f"_total_{n}") for n in values])
+    totals = totals.select(*part, *[agg(f"_total_{n}").over(earlier).alias(f"_earlier_{n}") for n in values])
+    joined = join_small(data, totals, part, how="inner", max_rows=MAX_BROADCAST_ROWS)
     if how == "sum":
-        result = F.coalesce("_earlier", F.lit(0)) + F.coalesce("_inside", F.lit(0))
+        result = {n: F.coalesce(f"_earlier_{n}", F.lit(0)) + F.coalesce(f"_inside_{n}", F.lit(0)) for n in values}
     else:
-        result = F.greatest("_earlier", "_inside")
-    return joined.select(*df.columns, result.alias(out))
+        result = {n: F.greatest(f"_earlier_{n}", f"_inside_{n}") for n in values}
+    return joined.select(*df.columns, *[column.alias(name) for name, column in result.items()])
