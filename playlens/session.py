@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from playlens import __version__
@@ -67,3 +71,23 @@ def shared_work_dir(spark: SparkSession, sub: str) -> str:
     # The library version is part of the path, so tables kept by another
     # version of the code are never read back.
     return f"{base.rstrip('/')}/playlens/{__version__}/{sub}"
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Keep what is checkpointed in this block in a folder of its own, and delete that afterwards.
+
+    Tables computed in the block must be written before it ends.
+    """
+    context = spark.sparkContext
+    before = context.getCheckpointDir()
+    if not before:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = f"{before}/{uuid4()}"
+    context.setCheckpointDir(folder)
+    try:
+        yield
+    finally:
+        context.setCheckpointDir(before)
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

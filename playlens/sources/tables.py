@@ -8,6 +8,8 @@ the unlabelled ``plays_test``, the parsed catalogs ``track_docs`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,14 +66,24 @@ def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def table_files(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    """The files of these tables: ``table``, ``path`` and a ``mark`` that changes when one is rewritten.
+
+    Only the folders are listed; no file is opened.
+    """
+    listings = [
+        spark.read.format("binaryFile").load(table_path(data_dir, table)).select(
+            F.lit(table).alias("table"), "path", F.concat_ws("|", "path", "length", F.unix_micros("modificationTime")).alias("mark")
+        )
+        for table in tables
+    ]
+    return reduce(DataFrame.unionByName, listings)
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """A text that changes when a file of these tables is added, removed or rewritten."""
-    found = [data_dir]
-    for table in tables:
-        file = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
-        files = read_table(spark, data_dir, table).select(file.cast("decimal(38,0)").alias("file")).distinct()
-        found.append(str(tuple(map(str, files.agg(F.count("*"), F.sum("file")).first()))))
-    return "|".join(found)
+    files = table_files(spark, data_dir, *tables).select(F.xxhash64("table", "mark").cast("decimal(38,0)").alias("file"))
+    return "|".join([data_dir, *map(str, files.agg(F.count("*"), F.sum("file")).first())])
 
 
 def distinct_plays(plays: DataFrame, where: Column | None = None) -> DataFrame:
