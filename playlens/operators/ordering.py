@@ -81,20 +81,19 @@ def numbered(df: DataFrame, order: list[Column], out: str, groups: list[str] | N
 def running_total(
     df: DataFrame,
     order: list[Column],
-    value: Column,
-    out: str,
+    values: dict[str, Column],
     groups: list[str] | None = None,
     inclusive: bool = True,
     how: str = "sum",
     rows: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum (or max) of ``value`` over rows of the same group up to this row.
+    """Add the sum (or max) of each of ``values`` over rows of the same group up to this row.
 
     ``order`` must be a total order and ``groups`` must not hold nulls. With ``inclusive``
     false the row itself is left out (the first row then gets 0 for sums, null for max).
     """
     last = 0 if inclusive else -1
-    return _totals(df, order, {out: value}, groups, how, rows, lambda w: w.rowsBetween(Window.unboundedPreceding, last))
+    return _totals(df, order, values, groups, how, rows, lambda w: w.rowsBetween(Window.unboundedPreceding, last))
 
 
 def earlier_totals(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlens.functions.labels import skipped
 from playlens.operators.catalog import attach, keep_first
 from playlens.operators.rates import rate_by
+from playlens.sources.sampling import Sampling, sampled_plays, sampled_records, training_row_sample_sql
 from playlens.sources.tables import PLAY_COLUMNS, labelled_log, play_log, read_table, stack_play_logs
 
 # Attribute columns a play receives from its catalog records.
@@ -237,6 +238,34 @@ FROM en
 """
 
 
+def sampled_dataset_load(spark: SparkSession, data_dir: str, sampling: Sampling | None = None) -> DataFrame:
+    """A part of the plays with attributes from a part of the catalog files, for quick trial runs.
+
+    Without ``sampling``, a tenth of the labelled plays and half of the files are loaded.
+    """
+    files = read_table(spark, data_dir, "api_files")
+    sampling = sampling or Sampling(frac=0.1, max_files=files.count() // 2)
+    logs = [read_table(spark, data_dir, name) for name in ("plays", "plays_test")]
+    plays = sampled_plays(stack_play_logs(*logs), *logs, sampling)
+    plays = plays.select("obs_id", "from_test", "master_metadata_track_name", "episode_name")
+    out = enrich(plays, *sampled_records(files, *catalogs(spark, data_dir), sampling))
+    return out.select("obs_id", "from_test", *ENRICHMENT_COLUMNS)
+
+
+SAMPLED_DATASET_LOAD_SQL = (
+    STACKED_SQL
+    + f"""
+, kept AS ({training_row_sample_sql(0.1)})
+, picked AS (SELECT file_name FROM (SELECT file_name, row_number() OVER (ORDER BY md5('1234:' || file_name), file_name) AS rk
+                                    FROM api_files) WHERE rk <= (SELECT count(*) // 2 FROM api_files))
+, pt AS (SELECT * FROM track_docs WHERE file_name IN (FROM picked) AND starts_with(file_name, 'spotify_track'))
+, pe AS (SELECT * FROM episode_docs WHERE file_name IN (FROM picked) AND starts_with(file_name, 'spotify_episode'))
+"""
+    + ENRICH_SQL.replace("FROM track_docs", "FROM pt").replace("FROM episode_docs", "FROM pe")
+    + f"SELECT obs_id, from_test, {', '.join(ENRICHMENT_COLUMNS)} FROM en WHERE obs_id IN (SELECT obs_id FROM kept)\n"
+)
+
+
 def play_enrichment_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog attributes attached by the played item's URI, which titles cannot confuse."""
     plays = play_log(spark, data_dir).select("obs_id", "spotify_track_uri", "spotify_episode_uri")

@@ -223,18 +223,20 @@ def skip_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_matrix(*inputs(spark, data_dir))
 
 
-def split_column(plays: DataFrame, holdout_share: float = 0.1, id_col: str = "obs_id") -> DataFrame:
+def split_column(
+    plays: DataFrame, holdout_share: float = 0.1, id_col: str = "obs_id", holdout_rows: int | None = None
+) -> DataFrame:
     """Add ``split``: unlabelled plays are 'test'; the last share of labelled plays by id 'holdout'.
 
     With ``n`` labelled plays, the ``int(share * n)`` with the largest ids hold
-    out (none when that is 0). The cut-off id is found exactly from bucket
+    out (none when that is 0), or ``holdout_rows`` of them where that is given. The cut-off id is found exactly from bucket
     counts, so the split itself is a plain comparison.
     """
     labelled = plays.where(F.col("reason_end").isNotNull()) if "reason_end" in plays.columns else plays.where(
         ~F.col("is_test")
     )
     n = labelled.count()
-    h = int(holdout_share * n)
+    h = int(holdout_share * n) if holdout_rows is None else holdout_rows
     is_labelled = F.col("reason_end").isNotNull() if "reason_end" in plays.columns else ~F.col("is_test")
     if h == 0:
         split = F.when(is_labelled, F.lit("train")).otherwise(F.lit("test"))

@@ -141,8 +141,7 @@ def lateness_seconds(plays: DataFrame, id_col: str = "obs_id", ts_col: str = "ts
     rm = running_total(
         plays,
         [F.col(id_col)],
-        F.unix_micros(F.col(ts_col)),
-        "_prev_max_us",
+        {"_prev_max_us": F.unix_micros(F.col(ts_col))},
         inclusive=False,
         how="max",
     )

@@ -11,10 +11,14 @@ fields become JSON array text.
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from playlens.sources.sampling import Sampling, sample_files
+
 TRACK_GLOB = "spotify_track*"
 EPISODE_GLOB = "spotify_episode*"
 
@@ -39,14 +43,30 @@ def list_text(c: Column) -> Column:
     return F.to_json(c)
 
 
-def read_catalog(spark: SparkSession, folder: str, glob: str, schema: str) -> DataFrame:
-    """Raw records of the files matching ``glob`` (case-sensitive), with ``file_name``."""
+def picked_paths(spark: SparkSession, folder: str, sampling: Sampling) -> list[str] | None:
+    """Paths of a seeded sample of the folder's files; None for all. Files are listed, not read."""
+    if sampling.max_files is None:
+        return None
+    files = spark.read.format("binaryFile").load(folder).select("path", F.substring_index("path", "/", -1).alias("file_name"))
+    picked = sample_files(files, sampling.seed, sampling.max_files)
+    return [row.path for row in files.join(picked, "file_name", "left_semi").select("path").collect()]
+
+
+def read_catalog(spark: SparkSession, folder: str, glob: str, schema: str, paths: list[str] | None = None) -> DataFrame:
+    """Raw records of the files matching ``glob`` (case-sensitive), with ``file_name``.
+
+    With ``paths``, only these files are opened.
+    """
+    if paths is not None:
+        paths = [path for path in paths if fnmatchcase(path.rsplit("/", 1)[-1], glob)]
+        if not paths:
+            return spark.createDataFrame([], schema).withColumn("file_name", F.lit(None).cast("string"))
     return (
         spark.read.schema(schema)
         .option("multiLine", "true")
         .option("pathGlobFilter", glob)
         .option("mode", "FAILFAST")
-        .json(folder)
+        .json(folder if paths is None else paths)
         .select("*", source_file_name().alias("file_name"))
     )
 

@@ -53,7 +53,7 @@ def test_running_totals_and_positions_over_many_ranges(spark, monkeypatch):
 
     monkeypatch.setattr(o, "ROWS_PER_RANGE", 37)
     df = spark.range(1, 1001).select((F.col("id") * 7 % 1001).alias("k"), (F.col("id") % 3).alias("g"))
-    out = running_total(df, [F.col("k")], F.lit(1), "pos", groups=["g"]).collect()
+    out = running_total(df, [F.col("k")], {"pos": F.lit(1)}, groups=["g"]).collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r.g, []).append((r.k, r.pos))
