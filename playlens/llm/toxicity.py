@@ -16,7 +16,6 @@ nothing can be learned, and every score is 0.
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
 from collections.abc import Callable
@@ -44,17 +43,63 @@ REMEMBERED_WORDS = 300_000
 #: One document in so many is held out from training.
 HOLDOUT = 3
 
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: What is dropped from words that are joined by line breaks.
+NOT_LETTERS = re.compile(r"(?:[^\w\n]|[\d_])+")
+
+
+def crc_table() -> np.ndarray:
+    """What each byte value adds to a CRC-32."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+CRC = crc_table()
+
+
+def range_hashes(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """CRC-32 of the bytes of ``text`` in each range; ranges are short."""
+    hashes, sizes = np.full(len(begin), 0xFFFFFFFF, dtype=np.uint32), end - begin
+    least = int(sizes.min(initial=8))
+    for k in range(least):
+        hashes = CRC[(hashes ^ text[begin + k]) & 255] ^ hashes >> 8
+    longer, k = np.flatnonzero(sizes > least), least
+    while len(longer):
+        hashes[longer] = CRC[(hashes[longer] ^ text[begin[longer] + k]) & 255] ^ hashes[longer] >> 8
+        k += 1
+        longer = longer[sizes[longer] > k]
+    return ~hashes
+
+
+def word_grams(words: list[bytes]) -> Ragged:
+    """Buckets of each word's distinct character n-grams and of the word itself; none without a letter."""
+    if not words:
+        return Ragged.of([])
+    letters = NOT_LETTERS.sub("", b"\n".join(words).decode("utf-8", "replace").lower())
+    marked = ("<" + letters.replace("\n", ">\n<") + ">\n").encode()
+    text = np.frombuffer(marked, dtype=np.uint8)
+    places = np.flatnonzero(text & 0xC0 != 0x80)  # where characters begin
+    breaks = np.flatnonzero(text[places] == ord("\n"))
+    sizes = np.diff(breaks, prepend=-1)
+    word = np.repeat(np.arange(len(words)), sizes)
+    hashes = np.array([zlib.crc32(name) for name in marked[:-1].split(b"\n")], dtype=np.int64)
+    found = [np.arange(len(words)) << 32 | hashes]
+    for n in N_GRAMS:
+        # The character after an n-gram still belongs to the word, as its line break does.
+        first = np.flatnonzero(word[:-n] == word[n:])
+        found.append(word[first] << 32 | range_hashes(text, places[first], places[first + n]).astype(np.int64))
+    grams = np.sort(np.concatenate(found))
+    grams = grams[np.diff(grams, prepend=-1) != 0]
+    grams = grams[sizes[grams >> 32] > 3]  # without a letter, only the marks and the break are there
+    return Ragged(np.bincount(grams >> 32, minlength=len(words)), (grams & 0xFFFFFFFF) % BUCKETS)
 
 
-def word_grams(word: bytes) -> list[int]:
-    """Buckets of a word's character n-grams and of the word itself; none without a letter."""
-    letters = NOT_LETTERS.sub("", word.decode("utf-8", "replace").lower())
-    if not letters:
-        return []
-    marked = f"<{letters}>"
-    grams = {marked[i : i + n] for n in N_GRAMS for i in range(len(marked) - n + 1)} | {marked}
-    return [zlib.crc32(gram.encode()) % BUCKETS for gram in grams]
+def gram_means(grams: Ragged, values: np.ndarray) -> np.ndarray:
+    """Mean of ``values`` (one per bucket) over each word's n-grams; 0 without any."""
+    owner = np.repeat(np.arange(len(grams.sizes)), grams.sizes)
+    total = np.bincount(owner, values[grams.values], len(grams.sizes))
+    return total / np.maximum(grams.sizes, 1)
 
 
 def worst_passage(margins: np.ndarray) -> tuple[float, int, int]:
@@ -69,25 +114,17 @@ def worst_passage(margins: np.ndarray) -> tuple[float, int, int]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    grams: list[float]  # by bucket: what an n-gram adds to the margin of its word
+    grams: np.ndarray  # by bucket: what an n-gram adds to the margin of its word
     offset: float
 
-    def word_margin(self, word: bytes) -> float:
-        found = word_grams(word)
-        # fsum: the same result in whatever order the n-grams come.
-        return math.fsum([self.grams[bucket] for bucket in found]) / len(found) if found else 0.0
+    def word_margins(self, words: list[bytes]) -> np.ndarray:
+        return gram_means(word_grams(words), self.grams)
 
     def score(self, margins: np.ndarray) -> float:
         """Probability that the worst passage of a text with these word margins is toxic."""
         return float(1 / (1 + np.exp(-np.clip(worst_passage(margins)[0] + self.offset, -40, 40))))
 
 
-def gram_means(grams: Ragged, values: np.ndarray) -> np.ndarray:
-    """Mean of ``values`` (one per bucket) over each word's n-grams; 0 without any."""
-    total = np.concatenate(([0.0], np.cumsum(values[grams.values], dtype=np.float64)))
-    return (total[grams.begin + grams.sizes] - total[grams.begin]) / np.maximum(grams.sizes, 1)
-
-
 def train_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 4, seed: int = 3) -> ToxicityModel:
     """Fit n-gram vectors and softmax by mini-batches with adaptive steps.
 
@@ -101,7 +138,7 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 4, seed
         for text in texts
     ]
     labelled = [(words, int(label)) for words, label in zip(places, labels) if len(words)]
-    grams = Ragged.of([np.array(sorted(word_grams(word)), dtype=np.int32) for word in vocabulary], np.int32)
+    grams = word_grams(list(vocabulary))
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSION)).astype(np.float32)
     softmax = np.zeros((DIMENSION, 2))
     softmax[:, 1] = rng.normal(0, 0.1, DIMENSION)
@@ -138,7 +175,7 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 4, seed
             seen_softmax += (by_softmax**2).mean()
             softmax -= 0.5 * by_softmax / np.sqrt(seen_softmax)
             offset -= 0.02 * error.mean(axis=0)
-    return ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).tolist(), float(offset[1] - offset[0]))
+    return ToxicityModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(offset[1] - offset[0]))
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> ToxicityModel | None:
@@ -158,12 +195,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
 
         def score(texts: list[bytes]) -> list:
             scores = np.zeros(len(texts))
-            for k, words in enumerate(map(bytes.split, texts) if model else ()):
+            if model:
+                split = [text.split() for text in texts]
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
-                for word in set(words).difference(known):
-                    known[word] = model.word_margin(word)
-                scores[k] = model.score(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))
+                new = list(set().union(*split).difference(known))
+                known.update(zip(new, model.word_margins(new).tolist()))
+                for k, words in enumerate(split):
+                    scores[k] = model.score(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))
             return [scores, (scores >= TOXIC_AT).astype(np.int32)]
 
         return score
