@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 #: A random number for each byte value, and which byte values are white space.
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
-#: Bytes of text that are hashed at once.
-CHUNK = 1 << 20
+#: Bytes of text that are hashed at once, and that a function gets at once.
+CHUNK, SLICE = 1 << 20, 1 << 21
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -124,19 +125,24 @@ def map_texts(
 ) -> DataFrame:
     """Apply a function to the texts of every document, in tasks and without a shuffle.
 
-    ``start`` runs once in each task and returns the function. It gets the texts of a
-    batch as UTF-8 bytes (a null text as none at all, ``b""``) and returns one sequence
-    per column of ``schema`` that follows ``doc_id``.
+    ``start`` runs once in each task and returns the function. It gets some texts, about
+    SLICE bytes or one longer text, as UTF-8 bytes (a null text as none at all, ``b""``) and
+    returns one sequence per column of ``schema`` that follows ``doc_id``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            if texts:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(c if isinstance(c, pa.Array) else pa.array(c) for c in work(texts))], names=names
-                )
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+            begin = 0
+            while begin < len(batch):
+                before = sizes[begin - 1] if begin else 0
+                end = max(begin + 1, int(np.searchsorted(sizes, before + SLICE, side="right")))
+                part = batch.slice(begin, end - begin)
+                texts = [text or b"" for text in part.column(1).cast(pa.binary()).to_pylist()]
+                columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in work(texts)]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=names)
+                begin = end
 
     out = f"doc_id bigint, {schema}"
     names = [column.split()[0] for column in out.split(", ")]
