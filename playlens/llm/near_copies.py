@@ -15,6 +15,8 @@ another group after some rounds are compared with all of its nodes there, so no
 lost. They are put into blocks with the nodes that they share a common signature with; two
 blocks are compared at once by a matrix product, and only a spanning set of links leaves
 the task. A large group of near copies thus costs neither a row per pair nor a large task.
+Elements are sent only for nodes that may have a partner there: counts of elements by hash,
+one byte for eight elements and then for each, bound how many two sets can share.
 
 A set holds the distinct runs of ``n`` words of a text, ASCII letters in lower case; a
 shorter text is one run. Null and empty texts have an empty set and no links. Rows with one
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from playlens.llm.texts import BASE, WordHasher, map_texts, mix, stored, window_hashes
+from playlens.llm.texts import BASE, WordHasher, discard, map_texts, mix, stored, window_hashes
 
 N_WORDS = 4
 SIMILARITY_PERCENT = 85
@@ -42,6 +44,8 @@ BAND_WIDTH = 1.3
 ROUNDS = 2
 #: Nodes of a block, about, when the rest is compared, and rows of blocks a task gets at once.
 BLOCK_NODES, TASK_ROWS = 256, 4_096
+#: Elements for each count of a sketch, about: first of a short one, then of a sharper one.
+SKETCHED = (8, 1)
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, n: int) -> Iterator[np.ndarray]:
@@ -205,6 +209,66 @@ def spanning_links(nodes: np.ndarray, groups: np.ndarray, elements: pa.ListArray
         label = lowest
 
 
+def sketch(elements: np.ndarray, per_count: int) -> bytes:
+    """How many elements fall to each of some places; their number is a power of two."""
+    places = 1 << (len(elements) // per_count).bit_length()
+    counts = np.bincount(elements.astype(np.int64) & (places - 1), minlength=places)
+    # Too many at one place for a byte: a sketch that excludes nothing.
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def may_be_similar(groups: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Which nodes may be similar to one of another group: two sets share at most the smaller count at each place."""
+    places = min(map(len, sketches))
+    if not places:
+        return np.ones(len(groups), dtype=bool)
+    counts = np.array([np.frombuffer(s, np.uint8).reshape(-1, places).sum(axis=0, dtype=np.int32) for s in sketches])
+    found = np.zeros(len(groups), dtype=bool)
+    for k in range(len(groups) - 1):
+        both = np.minimum(counts[k], counts[k + 1 :]).sum(axis=1)
+        near = 100 * both >= percent * (sizes[k] + sizes[k + 1 :] - both)
+        near &= groups[k + 1 :] != groups[k]
+        found[k + 1 :] |= near
+        found[k] |= near.any()
+    return found
+
+
+def set_sketches(sets: DataFrame, per_count: int) -> DataFrame:
+    """``size`` and ``sketch`` of every node."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            elements = [row.values.to_numpy() for row in batch["elements"]]
+            sizes, sketches = [len(e) for e in elements], [sketch(e, per_count) for e in elements]
+            columns = [batch["node"], pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "sketch"])
+
+    return sets.select("node", "elements").mapInArrow(describe, "node bigint, size bigint, sketch binary")
+
+
+def possible_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Of pairs of blocks (``low``, ``high``, ``node``, ``component``), the nodes that may find a partner there."""
+
+    def choose(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("low", "ascending"), ("high", "ascending")]).combine_chunks()
+        groups, sizes = table["component"].to_numpy(), table["size"].to_numpy()
+        keep = [np.empty(0, dtype=bool)]
+        for begin, end in block_pairs(table):
+            keep.append(may_be_similar(groups[begin:end], sizes[begin:end], table["sketch"][begin:end].to_pylist(), percent))
+        return table.select(["low", "high", "node", "component"]).filter(pa.array(np.concatenate(keep)))
+
+    task = F.pmod(F.xxhash64("low", "high"), F.lit(pairs.count() // TASK_ROWS + 1)).alias("task")
+    dealt = pairs.select("low", "high", "node", "component", task).join(sketches, "node")
+    return dealt.groupBy("task").applyInArrow(choose, "low bigint, high bigint, node bigint, component bigint")
+
+
+def block_pairs(table: pa.Table) -> list[tuple[int, int]]:
+    """Begin and end of the rows of each pair of blocks, in a table sorted by them."""
+    low, high = table["low"].to_numpy(), table["high"].to_numpy()
+    starts = np.flatnonzero(np.concatenate(([True], (np.diff(low) != 0) | (np.diff(high) != 0))))
+    return list(zip(starts, [*starts[1:], len(table)]))
+
+
 def links_by_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links among all nodes that share a signature (``signature``, ``node``, ``component``)."""
     counts = rows.groupBy("signature").agg(F.count("*").alias("size"))
@@ -212,22 +276,27 @@ def links_by_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     homes = stored(rows.join(counts, "signature").groupBy("node", "component").agg(home).select("node", "component", "home.signature"))
     blocks = homes.groupBy("signature").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
     number = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    homes = stored(homes.join(blocks, "signature").select("node", "component", F.xxhash64("signature", number).alias("block")))
-    placed = stored(rows.select("signature", "node").join(homes, "node"))
+    dealt = stored(homes.join(blocks, "signature").select("node", "component", F.xxhash64("signature", number).alias("block")))
+    placed = stored(rows.select("signature", "node").join(dealt, "node"))
+    discard(homes, dealt)
     met = placed.groupBy("signature", F.col("block").alias("met")).agg(F.count("*").alias("times"))
     # Of two blocks, only nodes that share a signature with the other one are compared.
     pairs = placed.join(met, "signature").where("block <> met OR times > 1")
     pairs = pairs.select(F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "node", "component")
     pairs = stored(pairs.distinct())
+    discard(placed)
+    for per_count in SKETCHED:
+        sketches = stored(set_sketches(sets, per_count))
+        every, pairs = pairs, stored(possible_pairs(pairs, sketches, percent))
+        discard(every, sketches)
     tasks = pairs.count() // TASK_ROWS + 1
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("low", "ascending"), ("high", "ascending")]).combine_chunks()
-        low, high, nodes, groups = (table[name].to_numpy() for name in ("low", "high", "node", "component"))
-        starts = np.flatnonzero(np.concatenate(([True], (np.diff(low) != 0) | (np.diff(high) != 0))))
+        nodes, groups = table["node"].to_numpy(), table["component"].to_numpy()
         elements = table["elements"].combine_chunks()
         links = [(nodes[:0], nodes[:0])]
-        for begin, end in zip(starts, [*starts[1:], len(nodes)]):
+        for begin, end in block_pairs(table):
             if (groups[begin:end] != groups[begin]).any():
                 part = slice(begin, end)
                 links.append(spanning_links(nodes[part], groups[part], elements[part], percent))
@@ -278,7 +347,9 @@ def near_copy_groups(
             centre = F.struct(F.xxhash64("node", F.lit(step)).alias("order"), "node", "component")
             centres = rows.groupBy("signature").agg(F.min(centre).alias("centre"))
             pairs = rows.join(centres, "signature").where("component <> centre.component")
-            pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre")).select("node", F.col("centre.node").alias("other"))
+            pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre"))
+            # Stored, so that Spark knows its size and need not shuffle all sets for few pairs.
+            pairs = stored(pairs.select("node", F.col("centre.node").alias("other")))
             found = stored(similar_pairs(pairs, sets, percent))
         else:
             found = stored(links_by_blocks(rows, sets, percent))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,18 @@ def labelled_texts(
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
+#: The folders of stored tables that this process wrote.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned, once nothing will read them any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(table: DataFrame) -> DataFrame:
     """The table written to the cluster's shared checkpoint folder and read again.
 
@@ -180,4 +193,6 @@ def stored(table: DataFrame) -> DataFrame:
     path = f"{folder}/{uuid4()}"
     table.write.parquet(path)
     context._jvm.System.gc()
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    found = table.sparkSession.read.schema(table.schema).parquet(path)
+    _folders[found] = path
+    return found
