@@ -40,6 +40,8 @@ DIMENSION = 8
 TOXIC_WEIGHT = 3.0
 #: Distinct words a task remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
+#: Words whose n-grams are hashed at once.
+WORDS_AT_ONCE = 20_000
 #: One document in so many is held out from training.
 HOLDOUT = 3
 
@@ -74,8 +76,12 @@ def range_hashes(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
 
 def word_grams(words: list[bytes]) -> Ragged:
     """Buckets of each word's distinct character n-grams and of the word itself; none without a letter."""
-    if not words:
-        return Ragged.of([])
+    parts = [some_word_grams(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+    sizes, values = ([part.sizes for part in parts], [part.values for part in parts]) if parts else ([[]], [[]])
+    return Ragged(np.concatenate(sizes), np.concatenate(values).astype(np.int32))
+
+
+def some_word_grams(words: list[bytes]) -> Ragged:
     letters = NOT_LETTERS.sub("", b"\n".join(words).decode("utf-8", "replace").lower())
     marked = ("<" + letters.replace("\n", ">\n<") + ">\n").encode()
     text = np.frombuffer(marked, dtype=np.uint8)
@@ -92,7 +98,7 @@ def word_grams(words: list[bytes]) -> Ragged:
     grams = np.sort(np.concatenate(found))
     grams = grams[np.diff(grams, prepend=-1) != 0]
     grams = grams[sizes[grams >> 32] > 3]  # without a letter, only the marks and the break are there
-    return Ragged(np.bincount(grams >> 32, minlength=len(words)), (grams & 0xFFFFFFFF) % BUCKETS)
+    return Ragged(np.bincount(grams >> 32, minlength=len(words)), ((grams & 0xFFFFFFFF) % BUCKETS).astype(np.int32))
 
 
 def gram_means(grams: Ragged, values: np.ndarray) -> np.ndarray:
