@@ -12,11 +12,11 @@ Repeated rows are judged alike; extra columns are not read.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ TRAINING_ROWS = 1_000
 #: One document in so many is held out from training.
 HOLDOUT = 5
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def byte_profile(text: bytes) -> np.ndarray:
