@@ -100,8 +100,9 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 1234,
+    with_epoch: bool = True,
 ) -> DataFrame:
-    """The selected documents, each as often as it is read, with its ``mix_epoch`` (from 1).
+    """The selected documents, each as often as it is read, with its ``mix_epoch`` (from 1) if wanted.
 
     ``levels`` names the tree's levels from the root down, each a text column or
     expression. ``weights`` maps paths such as ``("web", "en")`` to weights among
@@ -148,12 +149,13 @@ def mix_sources(
     )
     plan = stored(plan.join(cuts, "leaf", "left").select("leaf", "epochs", "rest", "cut"))
     partial = (F.col("rest") > 0) & (order(F.col("epochs")) < F.coalesce("cut", F.lit(ORDERS)))
-    return (
+    read = (
         join_small(rows, plan, "leaf", "inner")
         .withColumn("reads", F.col("epochs") + F.when(partial, 1).otherwise(0))
         .where("reads > 0")
-        .select("row.*", F.explode(F.sequence(F.lit(1), F.col("reads"))).alias("mix_epoch"))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("reads"))).alias("mix_epoch"))
     )
+    return read.select("row.*", "mix_epoch") if with_epoch else read.select("row.*")
 
 
 def source_domain() -> Column:
@@ -165,10 +167,10 @@ def source_domain() -> Column:
 LANGUAGE_WEIGHTS = {(f"domain{k}", "en"): 3.0 for k in range(4)}
 
 
-def mixed_documents(documents: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, with_epoch: bool = True) -> DataFrame:
     """Documents mixed to equal domains and sources, and to LANGUAGE_WEIGHTS between languages."""
     levels = {"domain": source_domain(), "language": F.col("lang"), "source": F.col("source")}
-    return mix_sources(documents, levels, LANGUAGE_WEIGHTS)
+    return mix_sources(documents, levels, LANGUAGE_WEIGHTS, with_epoch=with_epoch)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -359,10 +359,10 @@ def near_copy_groups(
     members = described.withColumn("group", F.col("node"))
     if groups is not None:
         members = described.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    members = members.where("n_shingles > 0").select("doc_id", "group")
+    members = members.where("n_shingles > 0").select("doc_id", "node", "group")
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
-    linked = members.join(smallest.where("size > 1"), "group").select("doc_id", "component_id").distinct()
-    return described.join(linked, "doc_id", "left").select(
+    linked = members.join(smallest.where("size > 1"), "group").select("doc_id", "node", "component_id").distinct()
+    return described.join(linked, ["doc_id", "node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

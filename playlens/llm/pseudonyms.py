@@ -16,7 +16,9 @@ ssn        area, group and serial number in use                 separators
 ip         four numbers up to 255                               dots
 date       a real day from 1901 to 2096 (year first or last)    separators, order of parts
 email      an address with a top-level domain                   separators, domain ending
-secret     access keys by prefix, hexadecimal keys and passwords prefix, letters' case
+key        the prefix of access keys                            prefix, letters' case
+hex        16 digits or more after a quote, "=" or ":"          letters' case
+password   six characters or more after "password =" or ":"     symbols, letters' case
 ========== ==================================================== ==========================
 
 A card next to other numbers is found among them when it stands in one group of digits, or
@@ -45,7 +47,7 @@ YEAR, PART = r"(?:19|20)\d\d", r"[0-3]?\d"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+\-]{1,64}@(?:[A-Za-z0-9\-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "key": r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|[sp]k[_\-](?:live|test)[_\-][0-9A-Za-z]{16,64}",
-    "hex": r"(?<=[\"'=:])(?:[0-9a-f]{16,64}|[0-9A-F]{16,64})",
+    "hex": r"(?<=[\"'=:] {0,2})(?:[0-9a-f]{16,64}|[0-9A-F]{16,64})",
     "ip": rf"(?:{OCTET}\.){{3}}{OCTET}",
     "phone": r"\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)[ .\-]?)?\d{2,4}(?:[ .\-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .\-]\d{4}"
     r"|\d{3}[ .\-]\d{3}[ .\-]\d{4}",
@@ -56,6 +58,9 @@ PATTERNS = {
         for pattern in (f"{YEAR}~{PART}~{PART}", f"{PART}~{PART}~{YEAR}")
     ),
     "card": r"\d(?:[ \-]?\d){12,18}",
+    # The first condition is quick and rules out nearly every place.
+    "password": r"(?<=[=:] {0,2}[\"']?)(?<=(?i:passw(?:or)?d|passphrase|pwd)[\"']? {0,2}[=:] {0,2}[\"']?)"
+    r"[!-~&&[^\"'<>,;]]{5,63}[A-Za-z0-9]",
 }
 ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + r")(?![A-Za-z0-9])"
 
@@ -268,11 +273,12 @@ def pseudonym(value: Column, key: Column) -> Column:
         "date": date_pseudonym(value, key),
         "card": card_pseudonym(value, key),
         "hex": permute_characters(value, key, "hex", letters=6),
+        "password": permute_characters(value, key, "password"),
     }
     chosen = F
     for kind, replaced in by_kind.items():
-        # What stands before a hexadecimal key is not part of the match.
-        pattern = "[0-9a-fA-F]{16,64}" if kind == "hex" else PATTERNS[kind]
+        # What stands before a hexadecimal key or a password is not part of the match.
+        pattern = {"hex": "[0-9a-fA-F]{16,64}", "password": ".+"}.get(kind, PATTERNS[kind])
         chosen = chosen.when(value.rlike(f"^(?:{pattern})$"), replaced)
     return F.coalesce(chosen, value)
 

@@ -3,7 +3,8 @@
 A word is the mean of the vectors of its character n-grams, so an unseen misspelling
 shares most of its vectors with the word it comes from. A passage is the mean of its
 words, judged by a linear softmax; n-gram vectors and softmax are trained jointly in
-numpy on a bounded sample of labelled documents. As both steps are linear, each word has
+numpy on a bounded sample of labelled documents, in one task: only the finished model
+reaches the driver. As both steps are linear, each word has
 one number to add to a passage's margin, and a task computes it once per distinct word.
 
 A long text may be toxic in one passage only. Its score is therefore that of its worst
@@ -18,10 +19,11 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +34,14 @@ TOXIC_AT = 0.7
 #: Labelled documents to learn from, at most.
 TRAINING_ROWS = 6_000
 #: Words of a passage; the next begins half a passage later. Short, so that one word can tell.
-PASSAGE = 4
+PASSAGE = 2
 N_GRAMS = (3, 4, 5)
 BUCKETS = 1 << 17
 DIMENSION = 8
 #: How much more a toxic training document counts than another.
 TOXIC_WEIGHT = 3.0
+#: Documents of a mini-batch, and how many mini-batches to learn from at least: few documents are read more often.
+BATCH, STEPS = 64, 360
 #: Distinct words a task remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
 #: Words whose n-grams are hashed at once.
@@ -150,9 +154,10 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 4, seed
     softmax[:, 1] = rng.normal(0, 0.1, DIMENSION)
     offset = np.zeros(2)
     seen_vectors, seen_softmax = np.full(BUCKETS, 1e-6), 1e-6
-    for epoch in range(epochs):
+    batches = max(1, len(labelled) // BATCH)
+    for epoch in range(max(epochs, STEPS // batches)):
         margins = gram_means(grams, vectors @ (softmax[:, 1] - softmax[:, 0]))
-        for batch in np.array_split(rng.permutation(len(labelled)), max(1, len(labelled) // 64)):
+        for batch in np.array_split(rng.permutation(len(labelled)), batches):
             parts, y = [], np.array([labelled[i][1] for i in batch])
             for i in batch:
                 words = labelled[i][0]
@@ -186,11 +191,22 @@ def train_toxicity(texts: list[bytes], labels: np.ndarray, epochs: int = 4, seed
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> ToxicityModel | None:
     """Learn from at most ``limit`` labelled documents; ``labels`` has doc_id and label (1: toxic)."""
-    rows = labelled_texts(documents.where("text IS NOT NULL"), labels, limit)
-    rows = rows.orderBy("doc_id", "label", "text").toPandas()
-    if rows["label"].nunique() < 2:
-        return None
-    return train_toxicity([text.encode() for text in rows["text"]], rows["label"].to_numpy())
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known = [], []
+        for batch in batches:
+            texts += batch["text"].cast(pa.binary()).to_pylist()
+            known += batch["label"].to_pylist()
+        if len(set(known)) > 1:
+            model = train_toxicity(texts, np.array(known))
+            columns = [pa.array([model.grams.tobytes()]), pa.array([model.offset])]
+            yield pa.RecordBatch.from_arrays(columns, names=["grams", "offset"])
+
+    rows = labelled_texts(documents.where("text IS NOT NULL"), labels, limit).select("doc_id", "text", "label")
+    # The order decides the mini-batches, so equal rows give an equal model.
+    rows = rows.repartition(1).sortWithinPartitions("doc_id", "label", "text")
+    found = rows.mapInArrow(train, "grams binary, offset double").collect()
+    return ToxicityModel(np.frombuffer(found[0].grams), found[0].offset) if found else None
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
