@@ -158,12 +158,18 @@ def node_sets(documents: DataFrame, described: DataFrame, nodes: DataFrame, n: i
 
     def start() -> Callable:
         hasher = WordHasher()
-        return lambda texts: [[s.view(np.int64) for s in shingle_sets(texts, hasher, n)]]
+
+        def describe(texts: list[bytes]) -> list:
+            sets = list(shingle_sets(texts, hasher, n))
+            return [[set_hash(s) for s in sets], [s.view(np.int64) for s in sets]]
+
+        return describe
 
     chosen = described.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id")
-    found = map_texts(texts, "elements array<bigint>", start).join(chosen, "doc_id")
-    return found.select("node", "elements")
+    # Stored, so that Spark knows its size and need not shuffle all texts for few documents.
+    chosen = stored(chosen.select("doc_id").distinct())
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id")
+    return map_texts(texts, "node bigint, elements array<bigint>", start).select("node", "elements")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -331,8 +337,9 @@ def near_copy_groups(
     documents: DataFrame, n: int = N_WORDS, percent: int = SIMILARITY_PERCENT, rounds: int = ROUNDS
 ) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every document: the smallest id that links reach."""
-    described = stored(describe_sets(documents, n))
+    # The signatures' shuffle is the largest; storing another table next lets Spark drop its files.
     shared = stored(shared_signatures(documents, n, percent))
+    described = stored(describe_sets(documents, n))
     sets = stored(node_sets(documents, described, shared.select("node").distinct(), n))
     links, groups = None, None
     for step in range(rounds + 1):
