@@ -23,12 +23,17 @@ from playlens.llm.byte_bpe import RANK_FILE, decoder, encode_texts, read_ranks
 from playlens.llm.mixing import mixed_documents
 from playlens.llm.near_copies import near_copy_groups
 from playlens.llm.pseudonyms import pseudonymize_documents
+from playlens.llm.texts import stored
 from playlens.llm.toxicity import fit_toxicity_model, score_toxicity, toxicity_labels
 
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``, with all their columns."""
-    return documents.join(dropped, "doc_id", "left_anti")
+    """The documents whose ``doc_id`` is not in ``dropped``, with all their columns.
+
+    The ids are stored first: Spark then knows their size, and shuffles the texts only if
+    the ids are too many to broadcast.
+    """
+    return documents.join(stored(dropped), "doc_id", "left_anti")
 
 
 def reject_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
