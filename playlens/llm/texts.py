@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from uuid import uuid4
-from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.session import discard as discard
+from playlens.session import stored as stored
+
 #: ASCII white space: what separates words. ``bytes.split()`` splits at exactly these.
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Odd multiplier of the window hashes.
@@ -164,35 +165,3 @@ def labelled_texts(
         .limit(limit)
     )
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-
-
-#: The folders of stored tables that this process wrote.
-_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-
-
-def discard(*tables: DataFrame) -> None:
-    """Delete tables that ``stored`` returned, once nothing will read them any more."""
-    for table in tables:
-        context = table.sparkSession.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def stored(table: DataFrame) -> DataFrame:
-    """The table written to the cluster's shared checkpoint folder and read again.
-
-    This cuts the lineage, so a lost executor costs no recomputation of earlier steps. The
-    shuffle files behind the table are no longer needed then. Spark deletes them when the
-    JVM collects the objects that stand for them; asking for it here keeps the disks of a
-    job with many steps from filling up.
-    """
-    context = table.sparkSession.sparkContext
-    folder = context.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    path = f"{folder}/{uuid4()}"
-    table.write.parquet(path)
-    context._jvm.System.gc()
-    found = table.sparkSession.read.schema(table.schema).parquet(path)
-    _folders[found] = path
-    return found

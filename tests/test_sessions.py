@@ -141,3 +141,18 @@ def test_random_plays_match_brute_force(spark):
         want = _brute_force(rows)
         for r in got:
             assert (r.ts_diff, r.session_id, r.session_pos, r.session_len, r.n) == want[r.obs_id], (trial, bucket, r)
+
+
+def test_whole_timelines_equal_timelines_cut_into_days(spark):
+    from playlens.plans.features import sequence_features
+
+    plays = spark.range(600).selectExpr(
+        "id AS obs_id",
+        "nullif(concat('u', id % 4), 'u3') AS username",
+        "timestamp_seconds(1700000000 + (id * 7919) % 400000) AS ts",
+        "nullif(concat('t', id % 7), 't0') AS master_metadata_track_name",
+        "concat('a', id % 3) AS master_metadata_album_artist_name",
+    )
+    whole, cut = (sorted(sequence_features(plays, most=most).collect(), key=lambda row: row.obs_id) for most in (600, 0))
+    assert whole == cut and len(whole) == 600
+    assert any(row.session_pos and row.session_pos > 1 and row.user_track_count for row in whole)
