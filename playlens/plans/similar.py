@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlens.operators.joins import join_small
 from playlens.operators.sessions import sessionize
 from playlens.plans.listening import SESSIONS_SQL, STACKED_SQL
+from playlens.session import stored
 from playlens.sources.tables import play_log
 
 ARTIST = "master_metadata_album_artist_name"
@@ -16,6 +17,9 @@ MOST_SIMILAR = 10
 # Artists of one session that are paired in one group of rows.
 ARTISTS_PER_BLOCK = 500
 MAX_BROADCAST_ROWS = 1_000_000
+# At most so many sessions, with more artists than this, are compared without pairing their artists.
+LONG_SESSIONS = 5
+LONG_SESSION_ARTISTS = 5_000
 
 
 def shared_sessions(members: DataFrame, session: list[str], item: str, per_block: int = ARTISTS_PER_BLOCK) -> DataFrame:
@@ -37,20 +41,56 @@ def shared_sessions(members: DataFrame, session: list[str], item: str, per_block
     return met.groupBy(item, "other").agg(F.count(F.lit(1)).alias("shared_sessions"))
 
 
-def rank_similar_artists(plays: DataFrame, per_block: int = ARTISTS_PER_BLOCK) -> DataFrame:
+def long_session_pairs(totals: DataFrame) -> DataFrame:
+    """Pairs of artists that may be most similar by long sessions alone.
+
+    Of the artists with the same long sessions, those with the fewest sessions are the most
+    similar to any given one (ties by name). So the first ones, and one more in case an artist
+    is among them, stand for all: nobody behind them can be one of an artist's most similar.
+    """
+    often = totals.where(F.size("long") >= MIN_SHARED_SESSIONS)
+    place = F.row_number().over(Window.partitionBy("long").orderBy("sessions", "artist"))
+    first = often.withColumn("_place", place).where(F.col("_place") <= MOST_SIMILAR + 1)
+    first = first.select(F.col("artist").alias("other"), F.col("long").alias("other_long"))
+    # At most eleven rows for each combination of a few sessions.
+    met = often.join(F.broadcast(first), F.size(F.array_intersect("long", "other_long")) >= MIN_SHARED_SESSIONS)
+    met = met.where(F.col("artist") != F.col("other"))
+    return met.select(F.least("artist", "other").alias("artist"), F.greatest("artist", "other").alias("other")).distinct()
+
+
+def rank_similar_artists(
+    plays: DataFrame, per_block: int = ARTISTS_PER_BLOCK, long_session: int = LONG_SESSION_ARTISTS
+) -> DataFrame:
     """The ten artists most similar to each one, from a play log with one row per play.
 
-    Similarity is the share of the sessions with either artist that have both.
+    Similarity is the share of the sessions with either artist that have both. Someone who never
+    stops playing has one session with nearly every artist. The few sessions with more than
+    ``long_session`` artists are therefore kept as a list per artist: what they add to a pair is
+    the length of the common part.
     """
     session = ["username", "session_id"]
-    plays = plays.select("obs_id", "ts", "username", F.col(ARTIST).alias("artist")).checkpoint()
+    plays = stored(plays.select("obs_id", "ts", "username", F.col(ARTIST).alias("artist")))
     members = sessionize(plays).where(F.col("username").isNotNull() & F.col("artist").isNotNull())
-    members = members.select(*session, "artist").distinct().checkpoint()
-    pairs = shared_sessions(members, session, "artist", per_block).where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
-    totals = members.groupBy("artist").agg(F.count(F.lit(1)).alias("sessions")).checkpoint()
-    others = totals.select(F.col("artist").alias("other"), F.col("sessions").alias("other_sessions"))
+    members = stored(members.select(*session, "artist").distinct())
+    long = members.groupBy(*session).count().where(F.col("count") > long_session)
+    long = long.orderBy(F.desc("count"), *session).limit(LONG_SESSIONS)
+    long = stored(long.select(*session, F.struct(*session).alias("_long")))
+    marked = members.join(F.broadcast(long), session, "left")
+    totals = stored(
+        marked.groupBy("artist").agg(F.count(F.lit(1)).alias("sessions"), F.sort_array(F.collect_list("_long")).alias("long"))
+    )
+    pairs = shared_sessions(marked.where(F.col("_long").isNull()).drop("_long"), session, "artist", per_block)
+    found = long.count()
+    if found >= MIN_SHARED_SESSIONS:
+        pairs = pairs.unionByName(long_session_pairs(totals).withColumn("shared_sessions", F.lit(0)))
+        pairs = pairs.groupBy("artist", "other").agg(F.sum("shared_sessions").alias("shared_sessions"))
+    if not found:
+        pairs = pairs.where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
+    others = totals.select(F.col("artist").alias("other"), F.col("sessions").alias("other_sessions"), F.col("long").alias("other_long"))
     pairs = join_small(pairs, totals, "artist", "inner", MAX_BROADCAST_ROWS)
     pairs = join_small(pairs, others, "other", "inner", MAX_BROADCAST_ROWS)
+    shared = F.col("shared_sessions") + F.size(F.array_intersect("long", "other_long"))
+    pairs = pairs.withColumn("shared_sessions", shared).where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
     either = F.col("sessions") + F.col("other_sessions") - F.col("shared_sessions")
     # Both directions of each pair; the counts are not computed twice.
     sides = F.array(F.struct(F.col("artist"), F.col("other")), F.struct(F.col("other").alias("artist"), F.col("artist").alias("other")))

@@ -139,3 +139,17 @@ def test_validation_writes_clean_and_quarantine(spark, odd_dir, tmp_path):
     assert clean.count() == verdicts.where("accepted").count()
     assert clean.select("source", "obs_id").distinct().count() == clean.count()
     assert quarantine.count() == verdicts.where(~F.col("accepted")).count()
+
+
+def test_artists_of_long_sessions_are_compared_without_pairing_them(spark):
+    from playlens.plans.similar import ARTIST, rank_similar_artists
+
+    # Two listeners have three long sessions; the others have short ones.
+    plays = spark.range(240).selectExpr(
+        "id AS obs_id",
+        "concat('u', if(id < 120, id % 2, 2 + id % 5)) AS username",
+        "timestamp_seconds(1700000000 + id % 3 * 90000 + id) AS ts",
+        f"concat('a', id * 7 % if(id < 120, 31, 9)) AS {ARTIST}",
+    )
+    paired, listed = (sorted(rank_similar_artists(plays, long_session=most).collect()) for most in (1000, 15))
+    assert paired == listed and len(paired) > 200
