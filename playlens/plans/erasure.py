@@ -32,13 +32,14 @@ def erase_listeners(
 
     Names must match exactly; plays without a listener stay. Only buckets that hold such plays
     are rewritten, in one commit. Features of other listeners can depend on erased plays (codes
-    by first appearance), so the feature table is computed again from what remains. Then all
-    replaced files are deleted. Repeating the call changes nothing, and after a stop it goes on
+    by first appearance), so the feature table is computed again from what remains. Replaced
+    files are deleted as soon as their table no longer needs them. Repeating the call changes nothing, and after a stop it goes on
     with what is left to do.
 
     Files that an earlier process wrote are not deleted here but returned: the erasure is
     complete when someone has deleted them too.
     """
     delete_rows(plays, requests.select("username").distinct(), "username", ["obs_id"], "erasure")
+    left = plays.delete_replaced()
     store_features(plays, features, track_docs, episode_docs, offsets)
-    return plays.delete_replaced() + features.delete_replaced()
+    return left + features.delete_replaced()

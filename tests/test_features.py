@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from playlens.operators.auc import grouped_auc
 from playlens.operators.ordering import kth_smallest, numbered, running_total
 from playlens.plans import features as X
+from playlens.session import temporary_checkpoints
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -131,3 +134,11 @@ def test_large_dictionaries_path_matches(spark, odd_dir):
     small = encode(described, d, cols).select("obs_id", *cols)
     large = encode(described, d, cols, max_broadcast_rows=0).select("obs_id", *cols)
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_a_feature_table_keeps_one_working_copy(spark, small_dir):
+    with temporary_checkpoints(spark):
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        features = X.skip_feature_matrix(spark, small_dir)
+        assert len({part.parent for part in folder.rglob("*.parquet")}) == 1
+        assert features.where("int_username > 0").count() > 0
