@@ -9,6 +9,7 @@ from playlens.functions.platform import indicator_name
 from playlens.operators.joins import join_small
 from playlens.operators.ordering import running_total
 from playlens.plans.features import FEATURE_COLUMNS, NON_INPUT_COLUMNS, feature_table_sql, skip_feature_matrix
+from playlens.session import discard, stored
 
 NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS if c not in (*NON_INPUT_COLUMNS, "platform_os")]
 SIDES = ("labelled", "unlabelled")
@@ -45,13 +46,17 @@ def feature_drift(features: DataFrame) -> DataFrame:
     Rows are reduced to distinct values first; one ordered pass over these, for all features at
     once, gives both distribution functions.
     """
-    values = value_counts(features.checkpoint()).checkpoint()
+    features = stored(features)
+    values = stored(value_counts(features))
+    discard(features)
     known = F.col("value").isNotNull()
-    totals = values.groupBy("feature").agg(
-        *[F.sum(side).alias(f"all_{side}") for side in SIDES],
-        *[F.coalesce(F.sum(F.when(known, F.col(side))), F.lit(0)).alias(f"known_{side}") for side in SIDES],
-        F.coalesce(F.sum(F.when(known & (F.col("labelled") == 0), F.col("unlabelled"))), F.lit(0)).alias("unseen"),
-    ).checkpoint()
+    totals = stored(
+        values.groupBy("feature").agg(
+            *[F.sum(side).alias(f"all_{side}") for side in SIDES],
+            *[F.coalesce(F.sum(F.when(known, F.col(side))), F.lit(0)).alias(f"known_{side}") for side in SIDES],
+            F.coalesce(F.sum(F.when(known & (F.col("labelled") == 0), F.col("unlabelled"))), F.lit(0)).alias("unseen"),
+        )
+    )
     below = running_total(
         values.where(known), [F.col("value")], {f"upto_{side}": F.col(side) for side in SIDES}, groups=["feature"]
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from playlens.operators.boosting import TreeSettings
 from playlens.plans import backtest, catalogs, drift
 from playlens.plans.features import inputs
+from playlens.session import temporary_checkpoints
 from playlens.sources.catalog_files import TRACK_GLOB, TRACK_SCHEMA, picked_paths, read_catalog
 from playlens.sources.sampling import Sampling
 from tests.oracle import assert_same, duck
@@ -83,3 +85,12 @@ def test_later_plays_do_not_change_a_fold(spark, small_dir):
     )
     again = backtest.backtest(changed, *others, settings=settings, folds=2).collect()
     assert again[1] == second and again[0] != first
+
+
+def test_drift_keeps_no_copy_of_the_features(spark):
+    """Made-up feature rows."""
+    rows = spark.range(4).selectExpr("id % 2 = 0 AS is_test", "'ios' AS platform_os", *[f"id AS {c}" for c in drift.NUMERIC_FEATURES])
+    with temporary_checkpoints(spark):
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        assert drift.feature_drift(rows).where("ks > 0").count() == len(drift.NUMERIC_FEATURES)
+        assert not list(folder.rglob("rdd-*")) and len({part.parent for part in folder.rglob("*.parquet")}) == 2
