@@ -142,3 +142,11 @@ def test_a_feature_table_keeps_one_working_copy(spark, small_dir):
         features = X.skip_feature_matrix(spark, small_dir)
         assert len({part.parent for part in folder.rglob("*.parquet")}) == 1
         assert features.where("int_username > 0").count() > 0
+
+
+def test_auc_writes_its_scores_in_columns(spark):
+    rows = spark.range(100).selectExpr("id / 100 AS score", "int(id % 3 = 0) AS label")
+    with temporary_checkpoints(spark):
+        folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        assert grouped_auc(rows, "score", "label").first()["n"] == 100
+        assert list(folder.rglob("*.parquet")) and not list(folder.rglob("rdd-*"))
