@@ -15,8 +15,9 @@ another group after some rounds are compared with all of its nodes there, so no
 lost. They are put into blocks with the nodes that they share a common signature with; two
 blocks are compared at once by a matrix product, and only a spanning set of links leaves
 the task. A large group of near copies thus costs neither a row per pair nor a large task.
-Elements are sent only for nodes that may have a partner there: counts of elements by hash,
-one byte for eight elements and then for each, bound how many two sets can share.
+Elements are sent only for nodes that may have a partner: counts of elements by hash bound
+how many two sets can share. There is one byte for eight elements, and in blocks then one
+for each.
 
 A set holds the distinct runs of ``n`` words of a text, ASCII letters in lower case; a
 shorter text is one run. Null and empty texts have an empty set and no links. Rows with one
@@ -35,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from playlens.llm.texts import BASE, WordHasher, discard, map_texts, mix, stored, window_hashes
+from playlens.operators.joins import join_small
 
 N_WORDS = 4
 SIMILARITY_PERCENT = 85
@@ -46,6 +48,8 @@ ROUNDS = 2
 BLOCK_NODES, TASK_ROWS = 256, 4_096
 #: Elements for each count of a sketch, about: first of a short one, then of a sharper one.
 SKETCHED = (8, 1)
+#: Most rows that are sent to every task.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(texts: list[bytes], hasher: WordHasher, n: int) -> Iterator[np.ndarray]:
@@ -172,6 +176,31 @@ def node_sets(documents: DataFrame, described: DataFrame, nodes: DataFrame, n: i
     return map_texts(texts, "node bigint, elements array<bigint>", start).select("node", "elements")
 
 
+def likely_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``node``, ``other``) that may be similar enough, judged by their sketches."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = np.arange(2)
+        for batch in batches:
+            sizes = np.column_stack([batch["size"].to_numpy(), batch["other_size"].to_numpy()])
+            both = zip(sizes, batch["sketch"].to_pylist(), batch["other_sketch"].to_pylist())
+            keep = [bool(may_be_similar(groups, size, [a, b], percent)[0]) for size, a, b in both]
+            yield batch.select(["node", "other"]).filter(pa.array(keep, pa.bool_()))
+
+    others = sketches.select(F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
+    described = pairs.join(sketches, "node").join(others, "other")
+    columns = ["node", "other", "size", "sketch", "other_size", "other_sketch"]
+    return described.select(*columns).mapInArrow(choose, "node bigint, other bigint")
+
+
+def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of ``nodes``, stored: a later join then shuffles no others."""
+    named = stored(nodes.distinct())
+    chosen = stored(join_small(sets, named, "node", "left_semi", MAX_BROADCAST_ROWS))
+    discard(named)
+    return chosen
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``node``, ``other``) whose sets are similar enough, by exact count."""
 
@@ -309,7 +338,7 @@ def links_by_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         return pa.table({"node": np.concatenate([a for a, _ in links]), "other": np.concatenate([b for _, b in links])})
 
     task = F.pmod(F.xxhash64("low", "high"), F.lit(tasks)).alias("task")
-    dealt = pairs.select("low", "high", "node", "component", task).join(sets, "node")
+    dealt = pairs.select("low", "high", "node", "component", task).join(sets_of(pairs.select("node"), sets), "node")
     return dealt.groupBy("task").applyInArrow(compare, "node bigint, other bigint").distinct()
 
 
@@ -341,6 +370,7 @@ def near_copy_groups(
     shared = stored(shared_signatures(documents, n, percent))
     described = stored(describe_sets(documents, n))
     sets = stored(node_sets(documents, described, shared.select("node").distinct(), n))
+    sketches = stored(set_sketches(sets, SKETCHED[0]))
     links, groups = None, None
     for step in range(rounds + 1):
         rows = shared.withColumn("component", F.col("node"))
@@ -357,7 +387,10 @@ def near_copy_groups(
             pairs = pairs.groupBy("node").agg(F.min("centre").alias("centre"))
             # Stored, so that Spark knows its size and need not shuffle all sets for few pairs.
             pairs = stored(pairs.select("node", F.col("centre.node").alias("other")))
-            found = stored(similar_pairs(pairs, sets, percent))
+            likely = stored(likely_pairs(pairs, sketches, percent))
+            compared = sets_of(likely.select("node").union(likely.select("other")), sets)
+            found = stored(similar_pairs(likely, compared, percent))
+            discard(pairs, likely, compared)
         else:
             found = stored(links_by_blocks(rows, sets, percent))
         if not found.isEmpty():
