@@ -67,3 +67,22 @@ def test_enrichment_golden(spark):
     assert [r.duration_ms for r in both] == [200000, 1800000, None]
     episode_only = C.enrich(plays, tracks, episodes, merge_order=("episode",)).orderBy("obs_id").collect()
     assert [r.duration_ms for r in episode_only] == [None, 1800000, None]
+
+
+def test_ingest_reads_many_record_files_in_one_task(spark, tmp_path):
+    from playlens.sources.catalog_files import OPEN_COST_CONF, ingest_catalog
+
+    folder = tmp_path / "api"
+    folder.mkdir()
+    for n in range(200):
+        (folder / f"spotify_track_{n:03d}.json").write_text(f'{{"name": "song {n}"}}')
+    before, most = spark.conf.get(OPEN_COST_CONF), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Small tasks, so that few files show what many would do with tasks of the usual size.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    try:
+        table = ingest_catalog(spark, str(folder), str(tmp_path / "tracks"), "track")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)
+    assert {row.name for row in table.collect()} == {f"song {n}" for n in range(200)}
+    assert len(list((tmp_path / "tracks").glob("part-*"))) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get(OPEN_COST_CONF) == before
